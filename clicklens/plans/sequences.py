@@ -59,10 +59,24 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_valid_clicks(spark, data_dir).select(*BASE)
 
 
+def side_by_side(base: DataFrame, parts, id_col: str = "click_seq") -> DataFrame:
+    """Join per-click feature tables, each computed from ``base``, back onto ``base``.
+
+    Every part reads the same input (its scan and shuffles are reused), so
+    features of different keys run side by side instead of nesting one plan
+    inside the next.
+    """
+    out = base
+    for part in parts:
+        out = out.join(part, id_col, "inner")
+    return out
+
+
 def add_click_orders(df: DataFrame, key_sets=ORDER_KEYS) -> DataFrame:
-    for keys in key_sets:
-        df = add_key_sequence(df, keys, order_name=f"{key_name(keys)}_click_order")
-    return df
+    names = [f"{key_name(k)}_click_order" for k in key_sets]
+    return side_by_side(
+        df, [add_key_sequence(df, k, order_name=n).select("click_seq", n) for k, n in zip(key_sets, names)]
+    )
 
 
 def click_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +97,9 @@ FROM clicks""")
 def future_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later clicks with the same (ip, device, os) and the same ip."""
     df = _clicks(spark, data_dir)
-    for keys in FUTURE_KEYS:
-        df = add_key_sequence(df, keys, future_name=f"{key_name(keys)}_future_clicks")
-    return df.select("click_seq", *[f"{key_name(k)}_future_clicks" for k in FUTURE_KEYS])
+    names = [f"{key_name(k)}_future_clicks" for k in FUTURE_KEYS]
+    parts = [add_key_sequence(df, k, future_name=n).select("click_seq", n) for k, n in zip(FUTURE_KEYS, names)]
+    return side_by_side(df, parts).select("click_seq", *names)
 
 
 FUTURE_CLICKS_SQL = with_clicks("""
@@ -98,9 +112,11 @@ FROM clicks""")
 
 
 def add_next_gaps(df: DataFrame, key_sets=GAP_KEYS, truncate: bool = False) -> DataFrame:
+    parts = []
     for keys in key_sets:
-        df = add_next_click_gap(df, keys, truncate=truncate)
-    return df
+        name = f"{key_name(keys)}_nextClickTime" if truncate else f"sample_{key_name(keys)}_nextClick"
+        parts.append(add_next_click_gap(df, keys, name, truncate=truncate).select("click_seq", name))
+    return side_by_side(df, parts)
 
 
 def next_click_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +156,9 @@ NEXT_CLICK_TIME_TRUNCATED_SQL = with_clicks(
 def prev_click_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + seconds since the previous click of the key); 3e10 s when none."""
     df = _clicks(spark, data_dir)
-    for keys in PREV_KEYS:
-        df = add_prev_click_gap(df, keys)
-    return df.select("click_seq", *[f"sample_{key_name(k)}_preClick" for k in PREV_KEYS])
+    names = [f"sample_{key_name(k)}_preClick" for k in PREV_KEYS]
+    parts = [add_prev_click_gap(df, k, n).select("click_seq", n) for k, n in zip(PREV_KEYS, names)]
+    return side_by_side(df, parts).select("click_seq", *names)
 
 
 PREV_CLICK_GAP_SQL = with_clicks(
@@ -172,9 +188,12 @@ FROM b""")
 
 
 def add_rolling_channels(df: DataFrame, key_sets=ROLLING_KEYS, span_s: int = 3600, label: str = "1H") -> DataFrame:
+    parts = []
     for keys in key_sets:
-        df = add_rolling_nunique(df, keys, "channel", span_s * 1_000_000, f"{key_name(keys)}_{label}_channel")
-    return df
+        name = f"{key_name(keys)}_{label}_channel"
+        narrow = df.select("click_seq", "click_time", "channel", *keys)
+        parts.append(add_rolling_nunique(narrow, keys, "channel", span_s * 1_000_000, name).select("click_seq", name))
+    return side_by_side(df, parts)
 
 
 def rolling_channel_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,35 +202,39 @@ def rolling_channel_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("click_seq", *[f"{key_name(k)}_1H_channel" for k in ROLLING_KEYS])
 
 
-def _rolling_sql(keys, value, span_s) -> str:
+def _rolling_join_sql(keys, value, span_s, name, wrap="{}") -> str:
+    """Self-join form: distinct values of the key's clicks in (t - span, t]."""
     on = " AND ".join(f"b.{k} = a.{k}" for k in keys)
     return (
-        f"(SELECT count(DISTINCT b.{value}) FROM clicks b WHERE {on} AND b.t_s > a.t_s - {span_s} AND b.t_s <= a.t_s)"
+        f"{name} AS (SELECT a.click_seq, {wrap.format(f'count(DISTINCT b.{value})')} AS {name} FROM clicks a JOIN clicks b"
+        f" ON {on} AND b.t_s > a.t_s - {span_s} AND b.t_s <= a.t_s GROUP BY a.click_seq)"
     )
 
 
-ROLLING_CHANNEL_NUNIQUE_SQL = with_clicks(
-    "SELECT a.click_seq,\n"
-    + ",\n".join(f"  {_rolling_sql(k, 'channel', 3600)} AS {key_name(k)}_1H_channel" for k in ROLLING_KEYS)
-    + "\nFROM clicks a"
-)
+def _rolling_sql(specs) -> str:
+    ctes = ",\n".join(_rolling_join_sql(*spec) for spec in specs)
+    names = [spec[3] for spec in specs]
+    joins = " ".join(f"JOIN {n} USING (click_seq)" for n in names)
+    return with_clicks(f", {ctes}\nSELECT click_seq, {', '.join(names)} FROM clicks {joins}")
+
+
+ROLLING_CHANNEL_NUNIQUE_SQL = _rolling_sql([(k, "channel", 3600, f"{key_name(k)}_1H_channel") for k in ROLLING_KEYS])
 
 
 def rolling_log_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     """floor(ln(distinct channels)) per ip over trailing 15 min, 30 min, 1 hour, 1 day and 7 days."""
     df = _clicks(spark, data_dir)
-    for label, span in LOG_SPANS:
-        df = add_rolling_nunique(df, ["ip"], "channel", span * 1_000_000, f"ip_{label}_channel", log_floor=True)
-    return df.select("click_seq", *[f"ip_{label}_channel" for label, _ in LOG_SPANS])
+    narrow = df.select("click_seq", "click_time", "channel", "ip")
+    names = [f"ip_{label}_channel" for label, _ in LOG_SPANS]
+    parts = [
+        add_rolling_nunique(narrow, ["ip"], "channel", span * 1_000_000, n, log_floor=True).select("click_seq", n)
+        for (_, span), n in zip(LOG_SPANS, names)
+    ]
+    return side_by_side(narrow.select("click_seq"), parts).select("click_seq", *names)
 
 
-ROLLING_LOG_NUNIQUE_SQL = with_clicks(
-    "SELECT a.click_seq,\n"
-    + ",\n".join(
-        f"  CAST(floor(ln({_rolling_sql(['ip'], 'channel', span)})) AS BIGINT) AS ip_{label}_channel"
-        for label, span in LOG_SPANS
-    )
-    + "\nFROM clicks a"
+ROLLING_LOG_NUNIQUE_SQL = _rolling_sql(
+    [(["ip"], "channel", span, f"ip_{label}_channel", "CAST(floor(ln({})) AS BIGINT)") for label, span in LOG_SPANS]
 )
 
 
@@ -237,10 +260,9 @@ u AS (
   UNION ALL
   SELECT 'test', click_id, ip, app, os, CAST(epoch(click_time) AS BIGINT) FROM scoring
 )
-SELECT a.split, a.id,
-  (SELECT count(DISTINCT b.os) FROM u b
-   WHERE b.ip = a.ip AND b.app = a.app AND b.t_s > a.t_s - 86400 AND b.t_s <= a.t_s) AS ip_app_1D_os
-FROM u a"""
+SELECT a.split, a.id, count(DISTINCT b.os) AS ip_app_1D_os
+FROM u a JOIN u b ON b.ip = a.ip AND b.app = a.app AND b.t_s > a.t_s - 86400 AND b.t_s <= a.t_s
+GROUP BY a.split, a.id"""
 
 
 def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,10 +273,9 @@ def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_APPLY_SQL = with_clicks("""
-SELECT a.click_seq,
-  (SELECT max(b.channel) FROM clicks b
-   WHERE b.ip = a.ip AND b.app = a.app AND b.t_s > a.t_s - 3600 AND b.t_s <= a.t_s) AS ip_app_1H_max_channel
-FROM clicks a""")
+SELECT a.click_seq, max(b.channel) AS ip_app_1H_max_channel
+FROM clicks a JOIN clicks b ON b.ip = a.ip AND b.app = a.app AND b.t_s > a.t_s - 3600 AND b.t_s <= a.t_s
+GROUP BY a.click_seq""")
 
 
 def behaviour_slice(spark: SparkSession, data_dir: str) -> DataFrame:
