@@ -19,9 +19,8 @@ from clicklens.operators.splits import (
 )
 from clicklens.plans.sql import VALID_CLICKS_SQL, VALID_SCORING_SQL, with_clicks
 from clicklens.schema import CATEGORY_COLUMNS, CLICK_COLUMNS, SCORING_COLUMNS
-from clicklens.sources.clicks import load_valid_clicks, load_valid_scoring, read_click_log
+from clicklens.sources.clicks import load_valid_clicks, load_valid_scoring, table_path
 from clicklens.sources.store import input_fingerprint, work_dir, write_parquet_once
-from clicklens.sources.clicks import table_path
 
 
 def slice_rows(spark: SparkSession, data_dir: str, a: int = 1001, b: int = 2001, n: int = 1000) -> DataFrame:
@@ -37,20 +36,24 @@ SELECT click_seq, ip, app, device, os, channel, click_time, attributed_time, is_
 FROM r WHERE rpos <= 1000""")
 
 
-def assign_batches(
-    spark: SparkSession, data_dir: str, n: int = 10_000_000, max_batches: int | None = 13
-) -> DataFrame:
-    """Cut valid clicks into consecutive batches of n by click_seq rank and store them by batch.
+def stored_batches(spark: SparkSession, data_dir: str, n: int, max_batches: int | None = None) -> DataFrame:
+    """Valid clicks with batch_id = (click_seq rank) div n, stored by batch once per input and n.
 
-    The table is written once per input and parameters, partitioned by
-    batch_id, below the session's checkpoint folder; a rerun reads the stored
-    batches back.
+    Jobs that work batch by batch read this table, so the ranking runs once
+    and each batch is a partition-pruned scan.
     """
     clicks = add_batch_id(load_valid_clicks(spark, data_dir), n, max_batches=max_batches)
     key = input_fingerprint(spark, [table_path(data_dir, "click_log")], n, max_batches)
     path = write_parquet_once(spark, work_dir(spark, "batches", key), clicks, partition_by=["batch_id"])
     stored = spark.read.parquet(path)
-    return stored.select("click_seq", F.col("batch_id").cast("long"))
+    return stored.select(*CLICK_COLUMNS, F.col("batch_id").cast("long"))
+
+
+def assign_batches(
+    spark: SparkSession, data_dir: str, n: int = 10_000_000, max_batches: int | None = 13
+) -> DataFrame:
+    """Cut valid clicks into consecutive batches of n by click_seq rank and store them by batch."""
+    return stored_batches(spark, data_dir, n, max_batches).select("click_seq", "batch_id")
 
 
 ASSIGN_BATCHES_SQL = with_clicks("""
@@ -164,6 +167,3 @@ UNION ALL SELECT 'hour', max(hour(t_utc)) + 1 FROM u
 UNION ALL SELECT 'day', max(day(t_utc)) + 1 FROM u
 UNION ALL SELECT 'wday', max(isodow(t_utc) - 1) + 1 FROM u"""
 
-
-def raw_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_click_log(spark, data_dir)

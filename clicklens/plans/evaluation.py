@@ -192,3 +192,48 @@ def early_stopping_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _scores(spark, data_dir).filter(F.col("split") == "valid")
     per_epoch = M.grid_auc(scores, ["run_id", "epoch"])
     return M.early_stopping(per_epoch)
+
+
+_VALID_AUC_SQL = f"""{SCORED_SQL.strip()},
+vh AS (SELECT run_id, epoch, score, count(*) FILTER (WHERE label = 1) AS p,
+              count(*) FILTER (WHERE label <> 1) AS n FROM scored WHERE split = 'valid' GROUP BY ALL),
+vc AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id, epoch ORDER BY score
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM vh),
+va AS (SELECT run_id, epoch,
+              CASE WHEN sum(p) = 0 OR sum(n) = 0 THEN NULL
+                   ELSE sum(p * (below + n / 2.0)) / (sum(p) * sum(n)) END AS auc
+       FROM vc GROUP BY ALL)"""
+
+RUNNING_AUC_SQL = f"""WITH {_VALID_AUC_SQL},
+r AS (SELECT run_id, epoch, auc, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS k
+      FROM va WHERE auc IS NOT NULL)
+SELECT a.run_id, a.epoch, a.auc,
+       sum(b.auc * CASE WHEN b.k = 1 THEN pow(0.8, a.k - 1) ELSE 0.2 * pow(0.8, a.k - b.k) END) AS running_auc
+FROM r a JOIN r b ON a.run_id = b.run_id AND b.k <= a.k
+GROUP BY a.run_id, a.epoch, a.auc"""
+
+RUN_LEADERBOARD_SQL = f"""WITH {_VALID_AUC_SQL},
+b AS (SELECT run_id, max(auc) AS best_auc FROM va WHERE auc IS NOT NULL GROUP BY run_id),
+e AS (SELECT b.run_id, min(va.epoch) AS best_epoch, b.best_auc FROM b JOIN va ON va.run_id = b.run_id AND va.auc = b.best_auc
+      GROUP BY b.run_id, b.best_auc)
+SELECT run_id, best_epoch, best_auc, CAST(rank() OVER (ORDER BY best_auc DESC) AS INT) AS rank FROM e"""
+
+TRAINING_HISTORY_SQL = f"""WITH g AS ({GRID_AUC_SQL}),
+{SCORED_SQL.strip()},
+s AS (SELECT run_id, epoch, split, count(*) AS rows, avg({_BCE}) AS log_loss,
+             avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+      FROM scored GROUP BY ALL)
+SELECT s.run_id, s.epoch, s.split, s.rows, s.log_loss, s.accuracy, g.grid_auc
+FROM s LEFT JOIN g USING (run_id, epoch, split)"""
+
+EARLY_STOPPING_EPOCH_SQL = f"""WITH g AS ({GRID_AUC_SQL}),
+v AS (SELECT run_id, epoch, round(grid_auc, 12) AS grid_auc FROM g WHERE split = 'valid' AND grid_auc IS NOT NULL),
+f AS (SELECT *, max(grid_auc) OVER (PARTITION BY run_id ORDER BY epoch
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before FROM v),
+s AS (SELECT run_id, coalesce(min(epoch) FILTER (WHERE best_before IS NOT NULL AND grid_auc - best_before <= 1e-4),
+                              max(epoch)) AS stop_epoch FROM f GROUP BY run_id),
+u AS (SELECT v.*, s.stop_epoch FROM v JOIN s USING (run_id) WHERE v.epoch <= s.stop_epoch),
+b AS (SELECT run_id, stop_epoch, max(grid_auc) AS best_grid_auc FROM u GROUP BY ALL)
+SELECT b.run_id, CAST(b.stop_epoch AS INT) AS stop_epoch, CAST(min(u.epoch) AS INT) AS best_epoch, b.best_grid_auc
+FROM b JOIN u ON u.run_id = b.run_id AND u.grid_auc = b.best_grid_auc
+GROUP BY b.run_id, b.stop_epoch, b.best_grid_auc"""

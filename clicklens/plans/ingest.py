@@ -1,59 +1,18 @@
-"""Batch ingest: typed read, validation with quarantine, redelivery removal, clean table.
-
-Both jobs write below the session's checkpoint folder, in a folder named by a
-fingerprint of the input files.  The quarantine is written first and the clean
-table last, so the clean table's ``_SUCCESS`` marks a finished run; a rerun or
-a restart after a stop reuses a finished run or writes a fresh attempt, and
-never mixes rows of two attempts.
-"""
+"""Batch ingest jobs: typed read, validation with quarantine, redelivery removal, clean table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans.sql import VALID_CLICKS_SQL, VALID_SCORING_SQL
-from clicklens.schema import CLICK_COLUMNS, SCORING_COLUMNS
-from clicklens.sources.clicks import (
-    click_row_problem,
-    once_per_click,
-    quarantine,
-    read_click_log,
-    read_scoring_log,
-    scoring_row_problem,
-    table_path,
-)
-from clicklens.sources.store import committed_attempt, input_fingerprint, new_attempt_name, work_dir
-
-
-def _ingest(spark: SparkSession, name: str, source: str, raw: DataFrame, problem, clean: DataFrame) -> str:
-    base = work_dir(spark, "ingest", name, input_fingerprint(spark, [source]))
-    done = committed_attempt(spark, base, "clean/_SUCCESS")
-    if done:
-        return done
-    target = f"{base}/{new_attempt_name()}"
-    quarantine(raw, problem).write.mode("errorifexists").parquet(f"{target}/quarantine")
-    clean.write.mode("errorifexists").parquet(f"{target}/clean")
-    return target
-
-
-def ingest_click_log(spark: SparkSession, data_dir: str) -> str:
-    """Write the clean click table and its quarantine; returns the run folder."""
-    raw = read_click_log(spark, data_dir)
-    clean = once_per_click(raw.filter(click_row_problem().isNull()))
-    return _ingest(spark, "click_log", table_path(data_dir, "click_log"), raw, click_row_problem(), clean)
-
+from clicklens.sources.clean import clean_clicks, clean_scoring, ingest_click_log, ingest_scoring_log
 
-def ingest_scoring_log(spark: SparkSession, data_dir: str) -> str:
-    """Write the clean scoring table and its quarantine; returns the run folder."""
-    raw = read_scoring_log(spark, data_dir)
-    clean = raw.filter(scoring_row_problem().isNull())
-    return _ingest(spark, "scoring_log", table_path(data_dir, "scoring_log"), raw, scoring_row_problem(), clean)
+__all__ = ["click_log_ingest", "scoring_log_ingest", "ingest_click_log", "ingest_scoring_log"]
 
 
 def click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean click table: one row per click_seq with a valid row, values unchanged."""
-    run = ingest_click_log(spark, data_dir)
-    return spark.read.parquet(f"{run}/clean").select(*CLICK_COLUMNS)
+    return clean_clicks(spark, data_dir)
 
 
 CLICK_LOG_INGEST_SQL = f"""WITH {VALID_CLICKS_SQL.strip()}
@@ -62,8 +21,7 @@ SELECT click_seq, ip, app, device, os, channel, click_time, attributed_time, is_
 
 def scoring_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean scoring table: every valid row, one per click_id."""
-    run = ingest_scoring_log(spark, data_dir)
-    return spark.read.parquet(f"{run}/clean").select(*SCORING_COLUMNS)
+    return clean_scoring(spark, data_dir)
 
 
 SCORING_LOG_INGEST_SQL = f"""WITH {VALID_SCORING_SQL.strip()}

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators.sequence import HOUR_US
-from clicklens.operators.splits import add_batch_id
 from clicklens.operators.windows import (
     add_key_sequence,
     add_next_click_gap,
@@ -20,6 +19,7 @@ from clicklens.operators.windows import (
     add_rolling_nunique,
     key_name,
 )
+from clicklens.plans.data_prep import stored_batches
 from clicklens.plans.sql import VALID_CLICKS_SQL, VALID_SCORING_SQL, with_clicks
 from clicklens.sources.clicks import load_valid_clicks, load_valid_scoring
 
@@ -174,7 +174,7 @@ PREV_CLICK_GAP_SQL = with_clicks(
 
 def next_click_seconds(spark: SparkSession, data_dir: str, n: int = 10_000_000) -> DataFrame:
     """Raw seconds to the next click of the same (ip, app, device, os) within each batch of n clicks."""
-    df = add_batch_id(_clicks(spark, data_dir), n)
+    df = stored_batches(spark, data_dir, n).select(*BASE, "batch_id")
     res = add_next_click_seconds(df)
     return res.select("click_seq", "batch_id", "next_click")
 

@@ -94,7 +94,10 @@ def valid_scoring_clicks(raw: DataFrame) -> DataFrame:
 
 
 def load_valid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_clicks(read_click_log(spark, data_dir))
+    """Valid clicks, one per click_seq, read from the clean table written once per input."""
+    from clicklens.sources.clean import clean_clicks
+
+    return clean_clicks(spark, data_dir)
 
 
 def load_valid_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.models import fm
-from clicklens.plans import ingest, online, tokens
+from clicklens.models import network as net
+from clicklens.plans import builds, ingest, network, online, tokens
 from clicklens.sources.store import committed_attempt, write_parquet_once
 from clicklens.streaming import ingest as stream_ingest
 from clicklens.streaming import tokens as stream_tokens
@@ -108,3 +109,34 @@ def test_streams_equal_batch_results_after_restart(spark, data_root, arriving_fi
     batch_tokens = tokens.token_feature_build(spark, small, n=1500)
     assert toks.count() == batch_tokens.count()
     assert toks.exceptAll(batch_tokens).count() == 0
+
+
+def test_network_learns_stops_early_and_scores_repeatably(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    model = network.train_network(spark, data_dir, epochs=6)
+    history = network.training_history(spark, model)
+    valid = {r["epoch"]: r["grid_auc"] for r in history.filter("split = 'valid'").collect()}
+    assert max(valid.values()) >= 0.65
+    epochs = sorted(valid)
+    if len(epochs) < 6:
+        best_before = max(valid[e] for e in epochs[:-1])
+        assert valid[epochs[-1]] - best_before <= 1e-4
+    first = network.read_predictions(spark, network.score_network(spark, data_dir, model))
+    scoring = ingest.scoring_log_ingest(spark, data_dir)
+    assert first.count() == scoring.count() == first.select("click_id").distinct().count()
+    layout, cfg, params, _ = network.load_model(spark, model)
+    rows = builds.behaviour_feature_build(spark, data_dir).filter("split = 'test'").withColumnRenamed("id", "row_id")
+    again = net.score(rows, params, layout, cfg, shards=3).select(F.col("row_id").alias("click_id"), F.col("score").alias("s2"))
+    joined = first.join(again, "click_id")
+    assert joined.count() == first.count()
+    assert joined.filter(F.abs(F.col("is_attributed") - F.col("s2")) > 1e-9).count() == 0
+    assert first.filter((F.col("is_attributed") < 0) | (F.col("is_attributed") > 1)).count() == 0
+
+
+def test_feature_builds_keep_one_row_per_click(spark, small_dir):
+    expected = ingest.click_log_ingest(spark, small_dir).count() + ingest.scoring_log_ingest(spark, small_dir).count()
+    for build in (builds.gap_size_feature_build, builds.gap_aggregate_feature_build):
+        table = build(spark, small_dir)
+        assert table.count() == expected
+        assert table.select("split", "id").distinct().count() == expected
+        assert table.filter("split = 'test' AND is_attributed IS NOT NULL").count() == 0
