@@ -147,31 +147,10 @@ def add_next_click_seconds(
     return seq.select(*df.columns, value.cast("long").alias(name))
 
 
-def add_rolling_nunique(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    span_us: int,
-    name: str,
-    *,
-    time_col: str = "click_time",
-    tie: str = "click_seq",
-    bucket_us: int = HOUR_US,
-    log_floor: bool = False,
-) -> DataFrame:
-    """Distinct ``value`` per key among clicks in (t - span, t], all clicks at t included.
-
-    Computed as a sweep, in O(n log n) however dense the window: an
-    occurrence of (key, value) at time s covers [s, s + span).  Consecutive
-    occurrences closer than ``span`` merge into one run, which emits +1 at its
-    first occurrence and -1 at its last occurrence plus ``span``.  The distinct
-    count at a click is the running sum of those events up to its time, with
-    events at an equal time counted first.  ``log_floor`` returns
-    floor(ln(count)) instead.  Null values are not counted.
-    """
-    base = df.withColumn(_T, epoch_micros(time_col))
+def _value_neighbours(base: DataFrame, keys: Sequence[str], value: str, tie: str, bucket_us: int) -> DataFrame:
+    """Previous and next time of the same (key, value) for every occurrence."""
     occ = base.filter(F.col(value).isNotNull()).select(*keys, value, _T, tie)
-    nb = with_sequence(
+    return with_sequence(
         occ,
         list(keys) + [value],
         [_T, tie],
@@ -179,6 +158,10 @@ def add_rolling_nunique(
         prev={"_w_p": _T},
         next={"_w_n": _T},
     )
+
+
+def _sweep(base: DataFrame, nb: DataFrame, keys: Sequence[str], span_us: int, bucket_us: int) -> DataFrame:
+    """Running count of distinct values per key at every row of ``base`` (column ``_w_cnt``)."""
     span = F.lit(int(span_us))
     starts = nb.filter(F.col("_w_p").isNull() | (F.col(_T) - F.col("_w_p") >= span)).select(
         *keys, F.col(_T).alias("_w_et"), F.lit(1).alias("_w_d")
@@ -196,10 +179,65 @@ def add_rolling_nunique(
         time_bucket("_w_et", bucket_us),
         cumsum={"_w_cnt": "_w_d"},
     )
+    return swept.filter(F.col("_w_k") == 1)
+
+
+def _count_column(log_floor: bool) -> Column:
     count = F.col("_w_cnt").cast("long")
-    if log_floor:
-        count = F.floor(F.log(count.cast("double"))).cast("long")
-    return swept.filter(F.col("_w_k") == 1).select(*df.columns, count.alias(name))
+    return F.floor(F.log(count.cast("double"))).cast("long") if log_floor else count
+
+
+def add_rolling_nunique(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    span_us: int,
+    name: str,
+    *,
+    time_col: str = "click_time",
+    tie: str = "click_seq",
+    bucket_us: int = HOUR_US,
+    log_floor: bool = False,
+) -> DataFrame:
+    """Distinct ``value`` per key among clicks in (t - span, t], all clicks at t included.
+
+    Computed as a sweep, in O(n log n) however dense the window: an
+    occurrence of (key, value) at time s covers [s, s + span).  Consecutive
+    occurrences closer than ``span`` merge into one run, which emits +1 at its
+    first occurrence and -1 at its last occurrence plus ``span``.  The distinct
+    count at a click is the running sum of those events up to its time, with
+    events at an equal time counted first.  ``log_floor`` returns
+    floor(ln(count)) instead.  Null values are not counted.
+    """
+    base = df.withColumn(_T, epoch_micros(time_col))
+    nb = _value_neighbours(base, keys, value, tie, bucket_us)
+    swept = _sweep(base, nb, keys, span_us, bucket_us)
+    return swept.select(*df.columns, _count_column(log_floor).alias(name))
+
+
+def rolling_nunique_spans(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spans: dict[str, int],
+    *,
+    id_col: str = "click_seq",
+    time_col: str = "click_time",
+    bucket_us: int = HOUR_US,
+    log_floor: bool = False,
+) -> DataFrame:
+    """(id, one column per span) of rolling distinct counts; spans share one neighbour pass.
+
+    ``spans`` maps output names to spans in microseconds.  ``id_col`` must be
+    unique per row; it also breaks ties in time.
+    """
+    base = df.select(id_col, time_col, value, *keys).withColumn(_T, epoch_micros(time_col))
+    nb = _value_neighbours(base, keys, value, id_col, bucket_us)
+    out = None
+    for name, span in spans.items():
+        part = _sweep(base, nb, keys, span, bucket_us).select(id_col, _count_column(log_floor).alias(name))
+        out = part if out is None else out.join(part, id_col, "inner")
+    return out
 
 
 def add_rolling_apply(

@@ -18,6 +18,7 @@ from clicklens.operators.windows import (
     add_rolling_apply,
     add_rolling_nunique,
     key_name,
+    rolling_nunique_spans,
 )
 from clicklens.plans.data_prep import stored_batches
 from clicklens.plans.sql import VALID_CLICKS_SQL, VALID_SCORING_SQL, with_clicks
@@ -223,14 +224,9 @@ ROLLING_CHANNEL_NUNIQUE_SQL = _rolling_sql([(k, "channel", 3600, f"{key_name(k)}
 
 def rolling_log_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     """floor(ln(distinct channels)) per ip over trailing 15 min, 30 min, 1 hour, 1 day and 7 days."""
-    df = _clicks(spark, data_dir)
-    narrow = df.select("click_seq", "click_time", "channel", "ip")
-    names = [f"ip_{label}_channel" for label, _ in LOG_SPANS]
-    parts = [
-        add_rolling_nunique(narrow, ["ip"], "channel", span * 1_000_000, n, log_floor=True).select("click_seq", n)
-        for (_, span), n in zip(LOG_SPANS, names)
-    ]
-    return side_by_side(narrow.select("click_seq"), parts).select("click_seq", *names)
+    spans = {f"ip_{label}_channel": span * 1_000_000 for label, span in LOG_SPANS}
+    res = rolling_nunique_spans(_clicks(spark, data_dir), ["ip"], "channel", spans, log_floor=True)
+    return res.select("click_seq", *spans)
 
 
 ROLLING_LOG_NUNIQUE_SQL = _rolling_sql(
