@@ -9,6 +9,7 @@ hour of click time so a hot ip never lands in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,30 +161,50 @@ def _value_neighbours(base: DataFrame, keys: Sequence[str], value: str, tie: str
     )
 
 
-def _sweep(base: DataFrame, nb: DataFrame, keys: Sequence[str], span_us: int, bucket_us: int) -> DataFrame:
-    """Running count of distinct values per key at every row of ``base`` (column ``_w_cnt``)."""
-    span = F.lit(int(span_us))
-    starts = nb.filter(F.col("_w_p").isNull() | (F.col(_T) - F.col("_w_p") >= span)).select(
-        *keys, F.col(_T).alias("_w_et"), F.lit(1).alias("_w_d")
-    )
-    ends = nb.filter(F.col("_w_n").isNull() | (F.col("_w_n") - F.col(_T) >= span)).select(
-        *keys, (F.col(_T) + span).alias("_w_et"), F.lit(-1).alias("_w_d")
-    )
-    events = starts.unionByName(ends).withColumn("_w_k", F.lit(0))
-    queries = base.select("*", F.col(_T).alias("_w_et"), F.lit(0).alias("_w_d"), F.lit(1).alias("_w_k"))
+def _sweep(base: DataFrame, nb: DataFrame, keys: Sequence[str], spans: Sequence[int], bucket_us: int) -> DataFrame:
+    """Running count of distinct values per key at every row of ``base``, one column per span.
+
+    Column ``_w_cnt{i}`` holds the count for ``spans[i]``.  All spans share one
+    sweep: a run starts at the same occurrences for every span it starts
+    for, so start events carry a +1 in each such span's column, and each span
+    adds its own end events.  One running sum per column then gives every
+    span's count in a single pass over the key.
+    """
+    t = F.col(_T)
+    deltas = [f"_w_d{i}" for i in range(len(spans))]
+
+    def event(at: Column, values: list[Column]) -> Column:
+        return F.struct(at.alias("_w_et"), *[v.cast("int").alias(d) for v, d in zip(values, deltas)])
+
+    # Every occurrence yields its start event and one end event per span in a
+    # single pass over the neighbour table; events that change no count are dropped.
+    starts = event(t, [F.col("_w_p").isNull() | (t - F.col("_w_p") >= F.lit(int(s))) for s in spans])
+    ends = [
+        event(
+            t + F.lit(int(span)),
+            [
+                -(F.col("_w_n").isNull() | (F.col("_w_n") - t >= F.lit(int(span)))).cast("int") if j == i else F.lit(0)
+                for j in range(len(spans))
+            ],
+        )
+        for i, span in enumerate(spans)
+    ]
+    changes = F.filter(F.array(starts, *ends), lambda e: reduce(lambda a, b: a | b, [e[d] != 0 for d in deltas]))
+    events = nb.select(*keys, F.inline(changes)).withColumn("_w_k", F.lit(0))
+    queries = base.select("*", t.alias("_w_et"), *[F.lit(0).alias(d) for d in deltas], F.lit(1).alias("_w_k"))
     stacked = queries.unionByName(events, allowMissingColumns=True)
     swept = with_sequence(
         stacked,
         keys,
         ["_w_et", "_w_k"],
         time_bucket("_w_et", bucket_us),
-        cumsum={"_w_cnt": "_w_d"},
+        cumsum={f"_w_cnt{i}": d for i, d in enumerate(deltas)},
     )
     return swept.filter(F.col("_w_k") == 1)
 
 
-def _count_column(log_floor: bool) -> Column:
-    count = F.col("_w_cnt").cast("long")
+def _count_column(log_floor: bool, i: int = 0) -> Column:
+    count = F.col(f"_w_cnt{i}").cast("long")
     return F.floor(F.log(count.cast("double"))).cast("long") if log_floor else count
 
 
@@ -211,7 +232,7 @@ def add_rolling_nunique(
     """
     base = df.withColumn(_T, epoch_micros(time_col))
     nb = _value_neighbours(base, keys, value, tie, bucket_us)
-    swept = _sweep(base, nb, keys, span_us, bucket_us)
+    swept = _sweep(base, nb, keys, [span_us], bucket_us)
     return swept.select(*df.columns, _count_column(log_floor).alias(name))
 
 
@@ -226,18 +247,16 @@ def rolling_nunique_spans(
     bucket_us: int = HOUR_US,
     log_floor: bool = False,
 ) -> DataFrame:
-    """(id, one column per span) of rolling distinct counts; spans share one neighbour pass.
+    """(id, one column per span) of rolling distinct counts, all spans in one sweep.
 
     ``spans`` maps output names to spans in microseconds.  ``id_col`` must be
-    unique per row; it also breaks ties in time.
+    unique per row; it also breaks ties in time.  One neighbour pass and one
+    sweep serve every span, so the cost does not multiply with the spans.
     """
     base = df.select(id_col, time_col, value, *keys).withColumn(_T, epoch_micros(time_col))
     nb = _value_neighbours(base, keys, value, id_col, bucket_us)
-    out = None
-    for name, span in spans.items():
-        part = _sweep(base, nb, keys, span, bucket_us).select(id_col, _count_column(log_floor).alias(name))
-        out = part if out is None else out.join(part, id_col, "inner")
-    return out
+    swept = _sweep(base, nb, keys, list(spans.values()), bucket_us)
+    return swept.select(id_col, *[_count_column(log_floor, i).alias(name) for i, name in enumerate(spans)])
 
 
 def add_rolling_apply(

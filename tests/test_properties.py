@@ -115,3 +115,32 @@ def test_leaderboard_and_running_auc_follow_brute_force(spark, small_dir):
         for e in sorted(epochs):
             mean = epochs[e] if mean is None else 0.8 * mean + 0.2 * epochs[e]
             assert running[(run, e)] == pytest.approx(mean)
+
+
+def test_rolling_spans_share_one_sweep_and_match_brute_force(spark):
+    # Made-up clicks: ties in time, a null value, a value recurring exactly one span
+    # later, and a second key that goes quiet for longer than every span.
+    from datetime import datetime, timedelta, timezone
+
+    from clicklens.operators.windows import rolling_nunique_spans
+
+    t0 = datetime(2026, 5, 12, tzinfo=timezone.utc)
+    rows = [
+        (1, 7, 10, 0), (2, 7, 11, 0), (3, 7, 10, 60), (4, 7, None, 60), (5, 7, 12, 600),
+        (6, 7, 10, 660), (7, 7, 13, 3600), (8, 7, 11, 3660), (9, 8, 20, 0), (10, 8, 21, 7200),
+        (11, 8, 20, 7260), (12, 7, 10, 7200),
+    ]
+    df = spark.createDataFrame(
+        [(i, ip, ch, t0 + timedelta(seconds=s)) for i, ip, ch, s in rows],
+        "click_seq long, ip long, channel int, click_time timestamp",
+    )
+    spans = {"s60": 60, "s600": 600, "s3600": 3600}
+    got = {r.click_seq: (r.s60, r.s600, r.s3600) for r in rolling_nunique_spans(
+        df, ["ip"], "channel", {k: v * 1_000_000 for k, v in spans.items()}
+    ).collect()}
+    for i, ip, _, s in rows:
+        want = tuple(
+            len({c for _, ip2, c, s2 in rows if ip2 == ip and c is not None and s - span < s2 <= s})
+            for span in spans.values()
+        )
+        assert got[i] == want, (i, got[i], want)
