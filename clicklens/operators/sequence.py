@@ -16,6 +16,14 @@ exact key-wide ones:
 
 The summary has at most one row per (key, bucket), and a key's summary rows --
 one per non-empty bucket -- are all that meet in one task.
+
+Most keys of a click log are small, and for them the summary would be about as
+large as the data.  :func:`with_time_sequence` therefore buckets only the hot
+keys: a seeded sample finds the keys with an estimated ``hotKeyRows`` rows or
+more (at most ``MAX_HOT_KEYS`` of them, so the list is broadcast), each gets a
+time-bucket width sized to its estimated count, and every other key runs as
+one plain window partition with no summary at all.  A hot key the sample
+misses is still exact; it just runs in one task.
 """
 
 from __future__ import annotations
@@ -48,6 +56,7 @@ def with_sequence(
     next: Mapping[str, str] | None = None,
     cumsum: Mapping[str, str] | None = None,
     null_safe: bool = False,
+    whole_keys_when_null: bool = False,
 ) -> DataFrame:
     """Attach ordered statistics within ``keys``, sorted by ``order``.
 
@@ -63,6 +72,11 @@ def with_sequence(
 
     Set ``null_safe`` when key columns can be null; null keys then form one
     group each, as a window would treat them.
+
+    With ``whole_keys_when_null``, rows whose bucket is null belong to keys
+    that are not split (all rows of such a key must have a null bucket): their
+    window partition is the whole key, so their results come from it alone,
+    and only the bucketed rows build and join the summary.
     """
     prev = dict(prev or {})
     next = dict(next or {})
@@ -80,6 +94,13 @@ def with_sequence(
         *[F.lead(F.col(c)).over(w).alias(f"_sq_ln_{o}") for o, c in next.items()],
         *[F.sum(F.col(c)).over(w_run).alias(f"_sq_lc_{o}") for o, c in cumsum.items()],
     )
+    if whole_keys_when_null:
+        whole = local.filter(F.col(_B).isNull())
+        whole_out = whole.select(
+            *[F.col(c) for c in df.columns],
+            *_whole_key_outputs(part, rank, size, prev, next, cumsum),
+        )
+        local = local.filter(F.col(_B).isNotNull())
 
     order_key = F.struct(*ordering)
     summary = local.groupBy(*part).agg(
@@ -118,7 +139,95 @@ def with_sequence(
     for o in cumsum:
         outputs.append((F.col(f"_sq_lc_{o}") + F.col(f"_sq_co_{o}")).alias(o))
 
-    return joined.select(*[F.col(c) for c in df.columns], *outputs)
+    split_out = joined.select(*[F.col(c) for c in df.columns], *outputs)
+    return whole_out.unionByName(split_out) if whole_keys_when_null else split_out
+
+
+def _whole_key_outputs(part, rank, size, prev, next, cumsum) -> list[Column]:
+    """Outputs of rows whose window partition holds their whole key."""
+    outputs: list[Column] = []
+    if rank:
+        outputs.append((F.col("_sq_lrn") - 1).cast("long").alias(rank))
+    if size:
+        outputs.append(F.count(F.lit(1)).over(Window.partitionBy(*part)).cast("long").alias(size))
+    outputs += [F.col(f"_sq_lp_{o}").alias(o) for o in prev]
+    outputs += [F.col(f"_sq_ln_{o}").alias(o) for o in next]
+    outputs += [F.col(f"_sq_lc_{o}").alias(o) for o in cumsum]
+    return outputs
+
+
+HOT_ROWS_CONF = "clicklens.sequence.hotKeyRows"
+"""Session setting: keys with at least this many rows (estimated) are split into time buckets."""
+
+HOT_SAMPLE_CONF = "clicklens.sequence.hotKeySample"
+"""Session setting: fraction of rows sampled to find the hot keys."""
+
+DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_SAMPLE = 0.01
+MAX_HOT_KEYS = 10_000
+"""Most keys split per call; bounds the broadcast hot-key list."""
+
+MIN_WIDTH_US = 1_000_000
+
+
+def hot_keys(sample_from: DataFrame, keys: Sequence[str], time_us: str, max_width_us: int) -> DataFrame:
+    """(keys, ``_sq_w``): keys with an estimated ``hotKeyRows`` rows or more and their bucket width.
+
+    Read from a seeded Bernoulli sample of ``sample_from``.  The width aims at
+    ``hotKeyRows`` rows per bucket over the key's sampled time span, between
+    one second and ``max_width_us``.  At most ``MAX_HOT_KEYS`` keys, the
+    largest first; this bound is what makes the table safe to broadcast.
+    """
+    spark = sample_from.sparkSession
+    rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+    fraction = float(spark.conf.get(HOT_SAMPLE_CONF, str(DEFAULT_HOT_SAMPLE)))
+    sampled = sample_from if fraction >= 1.0 else sample_from.sample(False, fraction, seed=7)
+    counts = sampled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_sq_sc"),
+        (F.max(time_us) - F.min(time_us) + 1).alias("_sq_span"),
+    )
+    top = counts.filter(F.col("_sq_sc") >= max(1.0, rows * min(fraction, 1.0))).orderBy(
+        F.col("_sq_sc").desc()
+    ).limit(MAX_HOT_KEYS)
+    estimated = F.col("_sq_sc") / F.lit(min(fraction, 1.0))
+    width = F.floor(F.col("_sq_span") * F.lit(float(rows)) / estimated)
+    width = F.least(F.greatest(width, F.lit(MIN_WIDTH_US)), F.lit(int(max_width_us))).cast("long")
+    return top.select(*keys, width.alias("_sq_w"))
+
+
+def with_time_sequence(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    time_us: str,
+    *,
+    sample_from: DataFrame | None = None,
+    max_width_us: int = HOUR_US,
+    null_safe: bool = False,
+    **outputs,
+) -> DataFrame:
+    """:func:`with_sequence` over keys ordered by a microsecond time, splitting only hot keys.
+
+    ``order`` must lead with ``time_us``.  Hot keys (see :func:`hot_keys`,
+    sampled from ``sample_from``, default ``df``; pass a cheaper frame with
+    the same keys when ``df`` is expensive to compute) get time buckets of
+    their own width; all other keys run as one window partition each.
+    ``outputs`` are those of :func:`with_sequence`.
+    """
+    keys = list(keys)
+    hot = F.broadcast(hot_keys(sample_from if sample_from is not None else df, keys, time_us, max_width_us))
+    flagged = _null_safe_left_join(df, hot, keys) if null_safe else df.join(hot, keys, "left")
+    bucket = F.floor(F.col(time_us) / F.col("_sq_w")).cast("long")
+    res = with_sequence(
+        flagged, keys, order, bucket, null_safe=null_safe, whole_keys_when_null=True, **outputs
+    )
+    return res.drop("_sq_w")
+
+
+def _null_safe_left_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_sq_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = [left[c].eqNullSafe(renamed[f"_sq_r_{c}"]) for c in cols]
+    return left.join(renamed, cond, "left").drop(*[f"_sq_r_{c}" for c in cols])
 
 
 def time_bucket(time_us: str | Column, width_us: int = HOUR_US) -> Column:

@@ -2,8 +2,10 @@
 
 All of them order the clicks of a key by (click_time, click_seq), so equal
 times are broken by the click id, and all run through
-:func:`clicklens.operators.sequence.with_sequence`, which splits every key by
-hour of click time so a hot ip never lands in one task.
+:func:`clicklens.operators.sequence.with_time_sequence`, which splits the hot
+keys (found from a sample) into time buckets so a hot ip never lands in one
+task, and runs every other key as one plain window partition.  ``bucket_us``
+is the widest bucket a hot key gets.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import epoch_micros, epoch_seconds
-from clicklens.operators.sequence import HOUR_US, time_bucket, with_sequence
+from clicklens.operators.sequence import HOUR_US, with_time_sequence
 
 NO_CLICK_SECONDS = 3e10
 """Gap used when a key has no next (or previous) click; ln(1 + 3e10) = 24.124463."""
@@ -53,11 +55,12 @@ def add_key_sequence(
     """
     keyed = df.withColumn(_T, epoch_micros(time_col))
     need_size = future_name or size_name
-    seq = with_sequence(
+    seq = with_time_sequence(
         keyed,
         keys,
         [_T, tie],
-        time_bucket(_T, bucket_us),
+        _T,
+        max_width_us=bucket_us,
         rank="_w_rank" if (order_name or future_name) else None,
         size="_w_size" if need_size else None,
         prev={"_w_prev": _T} if prev_gap_name else None,
@@ -143,7 +146,7 @@ def add_next_click_seconds(
     """
     full_keys = ([batch_col] if batch_col else []) + list(keys)
     keyed = df.withColumn("_w_s", epoch_seconds(time_col)).withColumn(_T, epoch_micros(time_col))
-    seq = with_sequence(keyed, full_keys, [_T, tie], time_bucket(_T, bucket_us), next={"_w_ns": "_w_s"})
+    seq = with_time_sequence(keyed, full_keys, [_T, tie], _T, max_width_us=bucket_us, next={"_w_ns": "_w_s"})
     value = F.coalesce(F.col("_w_ns"), F.lit(BATCH_GAP_BASE)) - F.col("_w_s")
     return seq.select(*df.columns, value.cast("long").alias(name))
 
@@ -151,11 +154,12 @@ def add_next_click_seconds(
 def _value_neighbours(base: DataFrame, keys: Sequence[str], value: str, tie: str, bucket_us: int) -> DataFrame:
     """Previous and next time of the same (key, value) for every occurrence."""
     occ = base.filter(F.col(value).isNotNull()).select(*keys, value, _T, tie)
-    return with_sequence(
+    return with_time_sequence(
         occ,
         list(keys) + [value],
         [_T, tie],
-        time_bucket(_T, bucket_us),
+        _T,
+        max_width_us=bucket_us,
         prev={"_w_p": _T},
         next={"_w_n": _T},
     )
@@ -193,11 +197,13 @@ def _sweep(base: DataFrame, nb: DataFrame, keys: Sequence[str], spans: Sequence[
     events = nb.select(*keys, F.inline(changes)).withColumn("_w_k", F.lit(0))
     queries = base.select("*", t.alias("_w_et"), *[F.lit(0).alias(d) for d in deltas], F.lit(1).alias("_w_k"))
     stacked = queries.unionByName(events, allowMissingColumns=True)
-    swept = with_sequence(
+    swept = with_time_sequence(
         stacked,
         keys,
         ["_w_et", "_w_k"],
-        time_bucket("_w_et", bucket_us),
+        "_w_et",
+        sample_from=base.select(*keys, t.alias("_w_et")),
+        max_width_us=bucket_us,
         cumsum={f"_w_cnt{i}": d for i, d in enumerate(deltas)},
     )
     return swept.filter(F.col("_w_k") == 1)

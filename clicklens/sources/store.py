@@ -23,12 +23,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for job outputs below the session's checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``.  When the session names
-    none (a local test session), a fresh temporary folder is made and set.
+    none, a local-mode session (tests, a laptop) gets a fresh temporary
+    folder; a cluster session raises, since a folder on one machine's disk
+    would not survive the loss of that machine.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder; stored tables are written below it")
         base = tempfile.mkdtemp(prefix="clicklens-")
         spark.conf.set(CHECKPOINT_KEY, base)
         spark.sparkContext.setCheckpointDir(base)
