@@ -186,8 +186,10 @@ def hot_keys(sample_from: DataFrame, keys: Sequence[str], time_us: str, max_widt
         F.count(F.lit(1)).alias("_sq_sc"),
         (F.max(time_us) - F.min(time_us) + 1).alias("_sq_span"),
     )
+    # A total order (count, then the keys) makes the cut at MAX_HOT_KEYS the same
+    # on every evaluation, so both branches of the caller see one list.
     top = counts.filter(F.col("_sq_sc") >= max(1.0, rows * min(fraction, 1.0))).orderBy(
-        F.col("_sq_sc").desc()
+        F.col("_sq_sc").desc(), *[F.col(k).asc_nulls_first() for k in keys]
     ).limit(MAX_HOT_KEYS)
     estimated = F.col("_sq_sc") / F.lit(min(fraction, 1.0))
     width = F.floor(F.col("_sq_span") * F.lit(float(rows)) / estimated)

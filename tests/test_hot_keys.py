@@ -55,3 +55,18 @@ def test_hot_key_list_is_bounded_and_widths_clamped(spark):
         spark.conf.unset(HOT_SAMPLE_CONF)
     # 300 rows over ~300 s at 30 rows per bucket: 30-second buckets; key 2 is not hot.
     assert got == {1: 29_900_000}
+
+
+@pytest.mark.parametrize("job,sql", JOBS[:1] + JOBS[5:7], ids=[j.__name__ for j, _ in JOBS[:1] + JOBS[5:7]])
+def test_hot_keys_beyond_the_cap_stay_exact(spark, small_dir, monkeypatch, job, sql):
+    from clicklens.operators import sequence
+
+    monkeypatch.setattr(sequence, "MAX_HOT_KEYS", 2)
+    spark.conf.set(HOT_ROWS_CONF, "3")
+    spark.conf.set(HOT_SAMPLE_CONF, "1.0")
+    try:
+        ok, msg = same_rows(job(spark, small_dir), sql, small_dir)
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+        spark.conf.unset(HOT_SAMPLE_CONF)
+    assert ok, msg
