@@ -19,7 +19,7 @@ one per non-empty bucket -- are all that meet in one task.
 
 Most keys of a click log are small, and for them the summary would be about as
 large as the data.  :func:`with_time_sequence` therefore buckets only the hot
-keys: a seeded sample finds the keys with an estimated ``hotKeyRows`` rows or
+keys: a hashed sample finds the keys with an estimated ``hotKeyRows`` rows or
 more (at most ``MAX_HOT_KEYS`` of them, so the list is broadcast), each gets a
 time-bucket width sized to its estimated count, and every other key runs as
 one plain window partition with no summary at all.  A hot key the sample
@@ -173,7 +173,8 @@ MIN_WIDTH_US = 1_000_000
 def hot_keys(sample_from: DataFrame, keys: Sequence[str], time_us: str, max_width_us: int) -> DataFrame:
     """(keys, ``_sq_w``): keys with an estimated ``hotKeyRows`` rows or more and their bucket width.
 
-    Read from a seeded Bernoulli sample of ``sample_from``.  The width aims at
+    Read from a sample of ``sample_from`` chosen by a hash of each row's key
+    and time, so every evaluation sees the same sample.  The width aims at
     ``hotKeyRows`` rows per bucket over the key's sampled time span, between
     one second and ``max_width_us``.  At most ``MAX_HOT_KEYS`` keys, the
     largest first; this bound is what makes the table safe to broadcast.
@@ -181,7 +182,10 @@ def hot_keys(sample_from: DataFrame, keys: Sequence[str], time_us: str, max_widt
     spark = sample_from.sparkSession
     rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     fraction = float(spark.conf.get(HOT_SAMPLE_CONF, str(DEFAULT_HOT_SAMPLE)))
-    sampled = sample_from if fraction >= 1.0 else sample_from.sample(False, fraction, seed=7)
+    # Rows are picked by a hash of their key and time, not by position, so a
+    # recomputed task (say after a lost executor) picks the same rows.
+    picked = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col(time_us)), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+    sampled = sample_from if fraction >= 1.0 else sample_from.filter(picked)
     counts = sampled.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_sq_sc"),
         (F.max(time_us) - F.min(time_us) + 1).alias("_sq_span"),
