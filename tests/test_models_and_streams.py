@@ -140,3 +140,24 @@ def test_feature_builds_keep_one_row_per_click(spark, small_dir):
         assert table.count() == expected
         assert table.select("split", "id").distinct().count() == expected
         assert table.filter("split = 'test' AND is_attributed IS NOT NULL").count() == 0
+
+
+def test_cluster_session_without_checkpoint_folder_is_refused():
+    from clicklens.sources.store import work_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_dir(Session(), "features")
