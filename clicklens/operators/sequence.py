@@ -93,6 +93,7 @@ def with_sequence(
         *[F.lag(F.col(c)).over(w).alias(f"_sq_lp_{o}") for o, c in prev.items()],
         *[F.lead(F.col(c)).over(w).alias(f"_sq_ln_{o}") for o, c in next.items()],
         *[F.sum(F.col(c)).over(w_run).alias(f"_sq_lc_{o}") for o, c in cumsum.items()],
+        *[F.count(F.col(c)).over(w_run).alias(f"_sq_lk_{o}") for o, c in cumsum.items()],
     )
     if whole_keys_when_null:
         whole = local.filter(F.col(_B).isNull())
@@ -108,6 +109,7 @@ def with_sequence(
         *[F.max_by(F.col(c), order_key).alias(f"_sq_last_{o}") for o, c in prev.items()],
         *[F.min_by(F.col(c), order_key).alias(f"_sq_first_{o}") for o, c in next.items()],
         *[F.sum(F.col(c)).alias(f"_sq_tot_{o}") for o, c in cumsum.items()],
+        *[F.count(F.col(c)).alias(f"_sq_totn_{o}") for o, c in cumsum.items()],
     )
     wk = Window.partitionBy(*keys).orderBy(_B)
     w_before = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -119,6 +121,7 @@ def with_sequence(
         *[F.lag(f"_sq_last_{o}").over(wk).alias(f"_sq_pb_{o}") for o in prev],
         *[F.lead(f"_sq_first_{o}").over(wk).alias(f"_sq_nb_{o}") for o in next],
         *[F.coalesce(F.sum(f"_sq_tot_{o}").over(w_before), F.lit(0)).alias(f"_sq_co_{o}") for o in cumsum],
+        *[F.coalesce(F.sum(f"_sq_totn_{o}").over(w_before), F.lit(0)).alias(f"_sq_con_{o}") for o in cumsum],
     )
 
     joined = _null_safe_join(local, summary, part) if null_safe else local.join(summary, part, "inner")
@@ -137,7 +140,11 @@ def with_sequence(
             F.when(F.col("_sq_lrn") == F.col("_sq_n"), F.col(f"_sq_nb_{o}")).otherwise(F.col(f"_sq_ln_{o}")).alias(o)
         )
     for o in cumsum:
-        outputs.append((F.col(f"_sq_lc_{o}") + F.col(f"_sq_co_{o}")).alias(o))
+        # Null values are skipped, as a window sum skips them: the sum stays null
+        # only until the key's first non-null value, in whichever bucket it is.
+        seen = F.col(f"_sq_lk_{o}") + F.col(f"_sq_con_{o}") > 0
+        total = F.coalesce(F.col(f"_sq_lc_{o}"), F.lit(0)) + F.col(f"_sq_co_{o}")
+        outputs.append(F.when(seen, total).alias(o))
 
     split_out = joined.select(*[F.col(c) for c in df.columns], *outputs)
     return whole_out.unionByName(split_out) if whole_keys_when_null else split_out

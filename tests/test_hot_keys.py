@@ -70,3 +70,50 @@ def test_hot_keys_beyond_the_cap_stay_exact(spark, small_dir, monkeypatch, job,
         spark.conf.unset(HOT_ROWS_CONF)
         spark.conf.unset(HOT_SAMPLE_CONF)
     assert ok, msg
+
+
+@pytest.mark.parametrize("rows,sample", [(2, 1.0), (5, 0.5), (1_000_000, 0.01)], ids=["all-hot", "some-hot", "cold"])
+def test_time_sequence_outputs_match_brute_force(spark, rows, sample):
+    # Made-up events: key 1 dominates and repeats timestamps, some values are null,
+    # and key 3 has a single row.
+    import random
+
+    from clicklens.operators.sequence import with_time_sequence
+
+    rng = random.Random(11)
+    data = []
+    for i in range(400):
+        k = 1 if i % 3 else rng.choice([2, 4])
+        t = rng.randrange(0, 7200) * 1_000_000
+        v = None if i % 17 == 0 else rng.randrange(-5, 6)
+        data.append((i, k, t, v))
+    data.append((400, 3, 5_000_000, 9))
+    df = spark.createDataFrame(data, "id long, k long, t long, v int")
+    spark.conf.set(HOT_ROWS_CONF, str(rows))
+    spark.conf.set(HOT_SAMPLE_CONF, str(sample))
+    try:
+        res = with_time_sequence(
+            df, ["k"], ["t", "id"], "t", max_width_us=600_000_000,
+            rank="rank", size="size", prev={"pv": "v"}, next={"nv": "v"}, cumsum={"cs": "v"},
+        )
+        got = {r.id: (r.rank, r.size, r.pv, r.nv, r.cs) for r in res.collect()}
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+        spark.conf.unset(HOT_SAMPLE_CONF)
+    assert len(got) == len(data)
+    by_key = {}
+    for row in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        by_key.setdefault(row[1], []).append(row)
+    for seq in by_key.values():
+        running = None
+        for pos, (i, _, _, v) in enumerate(seq):
+            if v is not None:
+                running = v if running is None else running + v
+            want = (
+                pos,
+                len(seq),
+                seq[pos - 1][3] if pos > 0 else None,
+                seq[pos + 1][3] if pos + 1 < len(seq) else None,
+                running,
+            )
+            assert got[i] == want, (i, got[i], want)
