@@ -26,15 +26,18 @@ from clicklens.llm.tables import read_table, stored
 NEIGHBOURS, REVERSE = 32, 24
 
 #: Random cells at the start: about so many vectors in each, and so many different divisions.
-CELL, DIVISIONS = 512, 4
+CELL, DIVISIONS = 2048, 20
 
-ROUNDS = 5
+ROUNDS = 3
 
 #: A member of a comparison hears of its best partners there, at most so many.
-OFFERS = 10
+OFFERS = 12
 
 #: Nodes whose neighbours a query scores in each step of its search, and the number of steps.
-BEAM, STEPS = 20, 4
+BEAM, STEPS = 16, 2
+
+#: Best neighbours of a node that a search walks to, besides those that name it.
+WALKED = 16
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -113,11 +116,12 @@ def build_graph(vectors: DataFrame) -> DataFrame:
     """(node, other, score, rank): the neighbour graph of (id, vector)."""
     n = vectors.count()
     graph = None
-    for seed in range(DIVISIONS if n > 2 * CELL else 1):
-        pairs = compare(random_cells(vectors, n, seed), NEIGHBOURS)
+    small = n <= CELL
+    for seed in range(1 if small else DIVISIONS):
+        pairs = compare(random_cells(vectors, n, seed), NEIGHBOURS if small else OFFERS)
         graph = pairs if graph is None else graph.unionByName(pairs)
     graph = stored(_best(graph, "node", NEIGHBOURS), "neighbour-graph")
-    for turn in range(ROUNDS if n > 2 * CELL else 0):
+    for turn in range(0 if small else ROUNDS):
         sampled = Window.partitionBy("group").orderBy(F.xxhash64("id", F.lit(turn)))
         named = graph.select(F.col("other").alias("group"), F.col("node").alias("id"))
         named = named.withColumn("place", F.row_number().over(sampled)).where(F.col("place") <= REVERSE).drop("place")
@@ -146,7 +150,12 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, top: int) -
         found = pairs.join(vectors, F.col("other") == F.col("id")).join(asked, "query")
         return found.select("query", "other", inner_product("_query", "vector").alias("score"))
 
-    links = graph.select(F.col("node"), F.col("other").alias("next"))
+    # links are walked both ways, so nodes that nobody names among the best are found too
+    named = graph.select(F.col("other").alias("node"), F.col("node").alias("next"), F.xxhash64("node").alias("place"))
+    few = Window.partitionBy("node").orderBy("place")
+    named = named.withColumn("rank", F.row_number().over(few)).where(F.col("rank") <= REVERSE).select("node", "next")
+    links = graph.where(F.col("rank") <= WALKED).select("node", F.col("other").alias("next")).unionByName(named).distinct()
+    links = stored(links, "neighbour-links")
     start = asked.join(links, F.col("query") == F.col("node")).select("query", F.col("next").alias("other"))
     found = stored(scored(start).withColumn("seen", F.lit(False)), "neighbour-search")
     order = Window.partitionBy("query").orderBy("seen", F.desc("score"), "other")
