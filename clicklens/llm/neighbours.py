@@ -156,7 +156,7 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, top: int) -
     named = named.withColumn("rank", F.row_number().over(few)).where(F.col("rank") <= REVERSE).select("node", "next")
     links = graph.where(F.col("rank") <= WALKED).select("node", F.col("other").alias("next")).unionByName(named).distinct()
     links = stored(links, "neighbour-links")
-    start = asked.join(links, F.col("query") == F.col("node")).select("query", F.col("next").alias("other"))
+    start = asked.join(graph, F.col("query") == F.col("node")).select("query", "other")
     found = stored(scored(start).withColumn("seen", F.lit(False)), "neighbour-search")
     order = Window.partitionBy("query").orderBy("seen", F.desc("score"), "other")
     for _ in range(STEPS):
