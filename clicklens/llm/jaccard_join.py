@@ -11,9 +11,9 @@ more. The join is exact for these sets and emits no pairs within groups of copie
 3. The whole sets of what is left are ordered anew, rare shingles first. Sets that hold too
    few shared shingles go; of the others only a prefix of rare ones counts, and whoever
    links shares one of them.
-4. Groups that share a shingle are first compared with one pivot each. Only members that a
-   pivot leaves in another component are then expanded and compared with all they share a
-   shingle with.
+4. Members of a group are compared with its first member, and every document with the pivot
+   that it has most in common with. Only those that are left in different components are
+   then compared with all they share a rare shingle with.
 
 Defined results: a null or empty text, or one without words, has an empty set and links
 with nothing; repeated rows link by their equal sets; rows with a null id link but never
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connect
@@ -40,8 +40,6 @@ PERCENT = 75
 #: Linked sets share at least one shingle of their prefixes for every so many shingles they have, and one more.
 STEP = 16
 
-PIVOT_ROUNDS = 2
-
 
 def common_needed(n):
     """Smallest intersection with which a set of ``n`` shingles can link (numbers or columns)."""
@@ -134,12 +132,13 @@ def _comparable(n: str, m: str) -> Column:
     return (F.col(n) * 100 >= F.col(m) * PERCENT) & (F.col(m) * 100 >= F.col(n) * PERCENT)
 
 
-def pivot_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Each document with the pivot that it shares the most shingles with, if that lies in another component."""
-    place = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
-    order = F.struct(place.alias("place"), "doc_id", "root", "n")
-    pivots = lists.groupBy("shingle").agg(F.min(order).alias("p"))
-    met = lists.join(pivots, "shingle").where(F.col("root") != F.col("p.root")).select(
+def pivot_pairs(lists: DataFrame) -> DataFrame:
+    """Each document with the pivot that it shares the most rare shingles with.
+
+    The pivot of a shingle is the document with the smallest id that holds it.
+    """
+    pivots = lists.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("p"))
+    met = lists.join(pivots, "shingle").where(F.col("doc_id") != F.col("p.doc_id")).select(
         F.col("doc_id").alias("a"), F.col("p.doc_id").alias("b"), "n", F.col("p.n").alias("m")
     )
     met = met.where(_comparable("n", "m")).groupBy("a", "b").count()
@@ -165,13 +164,6 @@ def remaining_pairs(lists: DataFrame) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
-def _with_roots(lists: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return lists.withColumn("root", F.col("doc_id"))
-    roots = connect(links)
-    return lists.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
-
-
 def find_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links (a, b) between documents with different sets, enough to connect all that link."""
     # one document stands for each class of equal sets
@@ -184,12 +176,12 @@ def find_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     # members of a group are compared with its first member, not with each other
     groups = classes.join(members, "doc_id", "left_semi")
     first = groups.groupBy("group").agg(F.min("doc_id").alias("b"))
-    links = stored(linked(groups.join(first, "group").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), sets), "jaccard-links")
-    for turn in range(PIVOT_ROUNDS):
-        placed = stored(_with_roots(lists, links), "jaccard-placed")
-        links = stored(links.unionByName(linked(pivot_pairs(placed, turn), sets)), "jaccard-links")
-    placed = stored(_with_roots(lists, links), "jaccard-placed")
-    return stored(links.unionByName(linked(remaining_pairs(placed), sets)), "jaccard-links")
+    hung = groups.join(first, "group").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    links = stored(linked(hung.unionByName(pivot_pairs(lists)).distinct(), sets), "jaccard-links")
+    roots = connect(links)
+    placed = lists.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = stored(placed.drop("node"), "jaccard-placed")
+    return links.unionByName(linked(remaining_pairs(placed), sets))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
