@@ -48,13 +48,14 @@ def cross_entropy(label: str = "label", score: str = "score") -> Column:
 def _auc_from_histogram(hist: DataFrame, group: Sequence[str], order: str, bucket: Column) -> DataFrame:
     """AUC from (group, order, pos, neg); equal ``order`` values count half."""
     run = with_sequence(hist, group, [order], bucket, cumsum={"_m_cneg": "_m_neg"})
-    credit = F.col("_m_pos") * ((F.col("_m_cneg") - F.col("_m_neg")) + F.col("_m_neg") / 2.0)
+    # as doubles: the number of pairs can exceed what a long holds
+    credit = F.col("_m_pos").cast("double") * ((F.col("_m_cneg") - F.col("_m_neg")) + F.col("_m_neg") / 2.0)
     out = run.groupBy(*group).agg(
         F.sum("_m_pos").cast("long").alias("pos"),
         F.sum("_m_neg").cast("long").alias("neg"),
         F.sum(credit).alias("_m_credit"),
     )
-    auc = F.try_divide(F.col("_m_credit"), (F.col("pos") * F.col("neg")).cast("double"))
+    auc = F.try_divide(F.col("_m_credit"), F.col("pos").cast("double") * F.col("neg"))
     return out.select(*group, "pos", "neg", auc.alias("auc"))
 
 
@@ -113,11 +114,11 @@ def grid_auc(df: DataFrame, group: Sequence[str] = GROUP, label: str = "label",
     w = Window.partitionBy(*group).orderBy(F.col("_m_c").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = hist.withColumn("_m_ge", F.sum("_m_pos").over(w))
     out = run.groupBy(*group).agg(
-        F.sum(F.col("_m_neg") * (F.col("_m_ge") - F.col("_m_pos"))).alias("_m_credit"),
+        F.sum(F.col("_m_neg").cast("double") * (F.col("_m_ge") - F.col("_m_pos"))).alias("_m_credit"),
         F.sum("_m_pos").alias("_m_p"),
         F.sum("_m_neg").alias("_m_n"),
     )
-    value = F.try_divide(F.col("_m_credit").cast("double"), (F.col("_m_p") * F.col("_m_n")).cast("double"))
+    value = F.try_divide(F.col("_m_credit"), F.col("_m_p").cast("double") * F.col("_m_n"))
     return out.select(*group, value.alias("grid_auc"))
 
 
