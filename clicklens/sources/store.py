@@ -102,20 +102,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """Stable id of some input files and job parameters.
 
-    It covers each input file's name, length and modification time, so a
-    cached result is reused only for unchanged input and equal parameters.
+    It covers the name, length and modification time of each input file, however
+    deep in a folder it lies, so a cached result is reused only for unchanged
+    input and equal parameters.
     """
     digest = hashlib.sha1()
     for path in paths:
         fs, jpath = _fs(spark, path)
-        status = fs.getFileStatus(jpath)
-        if status.isDirectory():
-            files = sorted(
-                (str(st.getPath().getName()), st.getLen(), st.getModificationTime())
-                for st in fs.listStatus(jpath)
-            )
-        else:
-            files = [(str(status.getPath()), status.getLen(), status.getModificationTime())]
+        found, files = fs.listFiles(jpath, True), []
+        while found.hasNext():
+            status = found.next()
+            files.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        files.sort()
         digest.update(repr((path, files)).encode())
     digest.update(repr(params).encode())
     return digest.hexdigest()[:16]
