@@ -102,10 +102,12 @@ def enough_shared(rows: DataFrame) -> DataFrame:
 
 
 def rare_prefixes(sets: DataFrame) -> DataFrame:
-    """(doc_id, n, shingle): of each whole set, the rare shared shingles of which any link shares one.
+    """(doc_id, n, shingle, ahead): of each whole set, the rare shared shingles of which any link shares one.
 
     Linked sets have three quarters of their shingles in common, so a set with fewer shared
-    ones drops out, and the most frequent ones beyond its prefix are not needed.
+    ones drops out, and the most frequent ones beyond its prefix are not needed. ``ahead``
+    counts the shared shingles from this one on: two sets that meet here for the first time
+    have no more than that in common.
     """
     n = F.size("shingles").alias("n")
     rows = sets.select("doc_id", n, F.explode("shingles").alias("shingle"))
@@ -114,8 +116,8 @@ def rare_prefixes(sets: DataFrame) -> DataFrame:
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("s")
     )
     spare = F.size("s") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1
-    kept = shared.where(spare > 0).select("doc_id", "n", F.explode(F.slice("s", F.lit(1), spare)).alias("s"))
-    return kept.select("doc_id", "n", "s.shingle")
+    kept = shared.where(spare > 0).select("doc_id", "n", F.size("s").alias("m"), F.posexplode(F.slice("s", F.lit(1), spare)).alias("at", "s"))
+    return kept.select("doc_id", "n", "s.shingle", (F.col("m") - F.col("at")).alias("ahead"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -145,23 +147,34 @@ def pivot_pairs(lists: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
 
 
+def enough_ahead(ahead: Column, sizes: Column) -> Column:
+    """Whether sets with ``sizes`` shingles in all can link if they have ``ahead`` in common."""
+    return (100 + PERCENT) * ahead >= PERCENT * sizes
+
+
 def remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs that share a shingle and lie in different components.
+    """All pairs that can link, share a shingle and lie in different components.
 
     In each shingle's list, the members of its largest component are only compared with
-    members of others, so a list within one component costs nothing.
+    members of others, so a list within one component costs nothing. The smaller set of a
+    pair needs more of itself in common than the larger one, so it only counts where it has
+    that much ahead; sets that merely share a frequent passage hardly ever do.
     """
     by_root = lists.groupBy("shingle", "root").count()
     largest = by_root.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("_root"), F.count("*").alias("_roots"))
     mixed = lists.join(largest.where("_roots > 1"), "shingle")
+    can_be_smaller = enough_ahead(F.col("ahead"), 2 * F.col("n"))
+    # "a" is the smaller set of a pair or the larger one, "b" the other
+    roles = lambda always, smaller: F.explode(F.when(can_be_smaller, F.array(F.lit(always), F.lit(smaller))).otherwise(F.array(F.lit(always))))
     few = mixed.where(F.col("root") != F.col("_root")).select(
-        "shingle", F.col("doc_id").alias("a"), F.col("n").alias("n"), F.col("root").alias("_from")
+        "shingle", roles("a larger", "a smaller").alias("role"), F.col("doc_id").alias("a"), "n", F.col("ahead").alias("_ahead"), F.col("root").alias("_from")
     )
-    every = mixed.select(F.col("shingle"), F.col("doc_id").alias("b"), F.col("n").alias("m"), "root", (F.col("root") == F.col("_root")).alias("_main"))
-    pairs = few.join(every, "shingle").where(
-        (F.col("_from") != F.col("root")) & (F.col("_main") | (F.col("a") < F.col("b"))) & _comparable("n", "m")
+    every = mixed.select("shingle", roles("a smaller", "a larger").alias("role"), F.col("doc_id").alias("b"), F.col("n").alias("m"), "ahead", "root")
+    in_role = F.when(F.col("role") == "a smaller", F.col("n") <= F.col("m")).otherwise(F.col("n") >= F.col("m"))
+    pairs = few.join(every, ["shingle", "role"]).where(
+        (F.col("_from") != F.col("root")) & in_role & enough_ahead(F.least("_ahead", "ahead"), F.col("n") + F.col("m"))
     )
-    return pairs.select("a", "b").distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def find_links(docs: DataFrame, signatures: DataFrame) -> DataFrame:
