@@ -73,7 +73,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     # different texts with one hash can't be told apart by it, so they stay
     origins = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.first("origin").alias("origin"), F.sum("n").alias("n"))
     origins = stored(origins.where("texts = 1 AND n > 1").select("hash", "origin"), "chunk-origins")
-    again = chunks.select("doc_id", "first", "n_lines", "hash").join(origins, "hash").where(
+    again = chunks.select("doc_id", "first", "n_lines", "hash").join(origins.hint("shuffle_hash"), "hash").where(
         F.struct("doc_id", "first") != F.col("origin")
     )
     return stored(again.groupBy("doc_id").agg(F.collect_set(F.struct("first", "n_lines")).alias("cut")), "chunk-cuts")
@@ -82,7 +82,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that occurred before; the lines around them stay."""
     cuts = repeated_chunks(docs).select(F.col("doc_id").alias("_doc_id"), F.col("cut").alias("_cut"))
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
+    # the cuts grow with the corpus, so they are never broadcast
+    joined = docs.join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc_id"), "left")
     in_cut = lambda i: F.exists("_cut", lambda c: (i >= c["first"]) & (i < c["first"] + c["n_lines"]))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~in_cut(i)), "\n")
     return joined.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(left)).drop("_doc_id", "_cut")
