@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.models import fm
 from clicklens.models import network as net
+from clicklens.operators.splits import add_batch_id
 from clicklens.plans import builds, ingest, network, online, tokens
 from clicklens.sources.store import committed_attempt, write_parquet_once
 from clicklens.streaming import ingest as stream_ingest
@@ -62,6 +63,12 @@ def test_fm_online_training_learns_resumes_and_scores(spark, data_root):
     scoring = ingest.scoring_log_ingest(spark, data_dir)
     assert preds.count() == scoring.count() == preds.select("click_id").distinct().count()
     assert preds.filter(F.col("is_attributed").isNull() | (F.col("is_attributed") < 0) | (F.col("is_attributed") > 1)).count() == 0
+    # clicks with equal content in one batch score alike
+    content = ["batch_id", "ip", "app", "device", "os", "channel", "click_time"]
+    repeated = add_batch_id(scoring, n, id_col="click_id").join(preds, "click_id").groupBy(*content).agg(
+        F.count("*").alias("copies"), (F.max("is_attributed") - F.min("is_attributed")).alias("apart")
+    ).where("copies > 1")
+    assert repeated.count() > 0 and repeated.where("apart > 1e-12").count() == 0
 
 
 def test_write_once_reuses_finished_attempt(spark):
@@ -111,6 +118,19 @@ def test_streams_equal_batch_results_after_restart(spark, data_root, arriving_fi
     assert toks.exceptAll(batch_tokens).count() == 0
 
 
+def test_values_unseen_in_training_share_one_embedding(spark):
+    cfg = net.NetConfig(embed_dim=3, hidden=(4,))
+    layout = net.Layout(("device", "os"), (10, 5))
+    rows = spark.createDataFrame([(1, 1, 0), (2, 4, 1)], "row_id long, device int, os int")
+    params = net.init_params(spark, layout, cfg)
+    params = net.share_unseen(params, net.seen_keys(rows, layout), layout)
+    assert params.count() == net.init_params(spark, layout, cfg).count()
+    asked = spark.createDataFrame([(1, 7, 0), (2, 9, 0), (3, 5000, 0), (4, None, 0), (5, 4, 0)], "row_id long, device int, os int")
+    scores = {r["row_id"]: r["score"] for r in net.score(asked, params, layout, cfg, 2).collect()}
+    assert [scores[i] for i in (2, 3, 4)] == pytest.approx([scores[1]] * 3, abs=1e-12)
+    assert abs(scores[5] - scores[1]) > 1e-9
+
+
 def test_network_learns_stops_early_and_scores_repeatably(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     model = network.train_network(spark, data_dir, epochs=6)
