@@ -63,11 +63,12 @@ class TokenCounter(dict):
 
     def __init__(self, tokens: Iterable[bytes], pattern: str = SPLIT):
         super().__init__()
+        self.tokens, self.pattern = list(tokens), pattern
         self.split = regex.compile(pattern).findall
         self.spaced = SpacedCounts(self)
         self.children: list[dict[int, int]] = [{}]
         whole = [False]
-        for token in tokens:
+        for token in self.tokens:
             node = 0
             for byte in token:
                 if byte not in self.children[node]:
@@ -96,6 +97,10 @@ class TokenCounter(dict):
                         self.link[node], self.popped[node] = self.children[state][byte], count
             level = below
 
+    def __reduce__(self):
+        # travels as its vocabulary; a Python worker builds the automaton once and keeps it for later tasks
+        return TokenCounter, (self.tokens, self.pattern)
+
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -130,10 +135,10 @@ class TokenCounter(dict):
 
 def count_tokens(docs: DataFrame, tokens: Iterable[bytes], pattern: str = SPLIT) -> DataFrame:
     """(doc_id, n_tokens) for each document; the vocabulary is sent to each executor once."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(list(tokens))
+    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokens, pattern))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary.value, pattern)
+        counter = shared.value
         for batch in batches:
             n_tokens = [counter.of_text(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_tokens, pa.int64())], ["doc_id", "n_tokens"])
