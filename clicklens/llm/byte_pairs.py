@@ -35,7 +35,7 @@ class ByteBpe:
     """Encoder and decoder for a table of byte tokens and their ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
-        self.ranks = ranks
+        self.ranks, self.pattern = ranks, pattern
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.single = [ranks[bytes([b])] for b in range(256)]
@@ -50,6 +50,10 @@ class ByteBpe:
             if token[:i] in ranks and token[i:] in ranks
         }
 
+    def __reduce__(self):
+        # travels as its table; a Python worker builds it once and keeps it, with the words it knows, for later tasks
+        return ByteBpe, (self.ranks, self.pattern)
+
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Encode distinct words together: all merges in rank order over all of them."""
         single, merges = self.single, self.merges
@@ -141,11 +145,11 @@ def encoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[tuple[int, str, lis
 
 def encode_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
     """Per document: number of tokens, digest of the ids, and digest of the bytes decoded from them."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks, pattern))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value, pattern)
-        written = {rank: str(rank) for rank in shared.value.values()}
+        bpe = shared.value
+        written = {rank: str(rank) for rank in bpe.bytes_of}
         for batch in batches:
             counts, ids_sha, decoded_sha = [], [], []
             for _, _, ids in encoded(bpe, batch):
@@ -164,10 +168,10 @@ def encode_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLI
 
 def encode_ids(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
     """(doc_id, ids) for training: the token ids of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks, pattern))
 
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value, pattern)
+        bpe = shared.value
         for batch in batches:
             ids = pa.array([ids for _, _, ids in encoded(bpe, batch)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
