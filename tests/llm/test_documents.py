@@ -71,3 +71,26 @@ def test_repeated_passages_go_once(docs, texts):
     *clean, repeated = range(17, len(texts))
     assert all(left[i] == texts[i] for i in clean)
     assert len(left[repeated]) < len(texts[repeated])  # its own line comes back again and again
+
+
+def test_passages_within_lines_go_whole(spark):
+    # made up for the test: one passage in four texts, on one line, wrapped anew, and at the end of a line
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = words("same", 31)
+    wrapped = passage.replace("same9 ", "same9\n")
+    rows = [
+        (1, f"{words('a', 20)} {passage} {words('b', 9)}\nlast"),
+        (2, f"first\n{words('c', 5)} {passage} {words('d', 40)}\nlast"),
+        (3, f"{words('e', 3)} {wrapped}\n{words('f', 3)}"),
+        (4, passage),
+        (5, f"{words('g', 50)} {words('same', 15)}"),
+        (6, f"{words('h', 4)} {passage}"),
+        (6, f"{words('i', 90)}"),
+        (None, passage),
+    ]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [
+        rows[0], (2, f"first\n{words('c', 5)} {words('d', 40)}\nlast"), (3, f"{words('e', 3)}\n{words('f', 3)}"), (4, ""),
+        rows[4], (6, words("h", 4)), rows[6], rows[7],
+    ]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
