@@ -1,11 +1,12 @@
 """Document operators against brute force, on rows that the tests make up."""
 
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
 
-from clicklens.llm import jaccard_join, line_dedup, mixing, quality, sharding
+from clicklens.llm import jaccard_join, licences, line_dedup, mixing, quality, sharding
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 
@@ -94,3 +95,16 @@ def test_passages_within_lines_go_whole(spark):
         rows[4], (6, words("h", 4)), rows[6], rows[7],
     ]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("name", [name for name in licences.TEMPLATES if name.endswith(("text", "header"))])
+def test_commented_licences_are_found_whole(name):
+    words = licences.TEMPLATES[name].split()
+    lines = textwrap.wrap(" ".join(words), 60, break_long_words=False, break_on_hyphens=False)
+    for mark in ("# ", " * ", "// "):
+        text = "import this\n" + "\n".join(mark + line for line in lines) + "\nvalue = 1\n"
+        found = licences.TemplateIndex(licences.TEMPLATES).scan(text)
+        match = max(found, key=lambda m: m.end - m.start)
+        assert match.template == name and match.coverage == 1
+        assert text[match.start : match.end].split()[0] == words[0] and text[match.start :].count("\n") >= len(lines)
+        assert match.end >= len(text) - len("\nvalue = 1\n") - len(words[-1]) - 1
