@@ -2,8 +2,9 @@
 
 Each vector starts with the best partners of a few random cells. Then, round by round, the
 neighbours of each vector (and some that name it as theirs) are compared with each other,
-since neighbours of neighbours tend to be neighbours. A search walks from a vector's own
-node to the best nodes found so far and scores their neighbours on the original vectors.
+since neighbours of neighbours tend to be neighbours, until hardly any neighbour changes. A
+search walks from a vector's own node to the best nodes found so far and scores their
+neighbours on the original vectors, until it has walked to all of the best.
 
 Defined results: vectors that are null, zero, of another length than most, or hold null or
 non-finite numbers take no part; equal vectors tie and the smaller id comes first; rows with
@@ -28,13 +29,14 @@ NEIGHBOURS, REVERSE = 32, 24
 #: Random cells at the start: about so many vectors in each, and so many different divisions.
 CELL, DIVISIONS = 2048, 20
 
-ROUNDS = 3
+#: The graph is done when a round changes no more than this share of its neighbours.
+CHANGED = 0.001
 
 #: A member of a comparison hears of its best partners there, at most so many.
 OFFERS = 12
 
-#: Nodes whose neighbours a query scores in each step of its search, and the number of steps.
-BEAM, STEPS = 16, 2
+#: Nodes whose neighbours a query scores in each step of its search.
+BEAM = 16
 
 #: Best neighbours of a node that a search walks to, besides those that name it.
 WALKED = 16
@@ -121,7 +123,8 @@ def build_graph(vectors: DataFrame) -> DataFrame:
         pairs = compare(random_cells(vectors, n, seed), NEIGHBOURS if small else OFFERS)
         graph = pairs if graph is None else graph.unionByName(pairs)
     graph = stored(_best(graph, "node", NEIGHBOURS), "neighbour-graph")
-    for turn in range(0 if small else ROUNDS):
+    changed, turn = not small, 0
+    while changed:
         sampled = Window.partitionBy("group").orderBy(F.xxhash64("id", F.lit(turn)))
         named = graph.select(F.col("other").alias("group"), F.col("node").alias("id"))
         named = named.withColumn("place", F.row_number().over(sampled)).where(F.col("place") <= REVERSE).drop("place")
@@ -131,8 +134,12 @@ def build_graph(vectors: DataFrame) -> DataFrame:
             "id", _member(F.when(F.col("found") >= NEIGHBOURS, F.col("worst")).otherwise(float("-inf"))).alias("member")
         )
         groups = members.join(known, "id").groupBy("group").agg(F.collect_list("member").alias("members"))
-        pairs = graph.select("node", "other", "score").unionByName(compare(groups, OFFERS))
+        pairs = graph.select("node", "other", "score", F.lit(False).alias("new"))
+        pairs = pairs.unionByName(compare(groups, OFFERS).withColumn("new", F.lit(True)))
+        pairs = pairs.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
         graph = stored(_best(pairs, "node", NEIGHBOURS), "neighbour-graph")
+        changed = graph.where("new").count() > CHANGED * graph.count()
+        turn += 1
     return graph
 
 
@@ -159,9 +166,15 @@ def search(vectors: DataFrame, graph: DataFrame, queries: DataFrame, top: int) -
     start = asked.join(graph, F.col("query") == F.col("node")).select("query", "other")
     found = stored(scored(start).withColumn("seen", F.lit(False)), "neighbour-search")
     order = Window.partitionBy("query").orderBy("seen", F.desc("score"), "other")
-    for _ in range(STEPS):
-        ranked = found.withColumn("fresh", ~F.col("seen") & (F.row_number().over(order) <= BEAM))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "other")
+    while True:
+        # a query goes on while one of its best has not been walked to, as new ones never have
+        ranked = found.withColumn("open", ~F.col("seen") & (F.row_number().over(best) <= top))
+        ranked = ranked.withColumn("open", F.max("open").over(Window.partitionBy("query")))
+        ranked = ranked.withColumn("fresh", F.col("open") & ~F.col("seen") & (F.row_number().over(order) <= BEAM))
         fresh = ranked.where("fresh")
+        if fresh.isEmpty():
+            break
         ranked = ranked.select("query", "other", "score", (F.col("seen") | F.col("fresh")).alias("seen"))
         more = fresh.join(links, F.col("other") == F.col("node")).select("query", F.col("next").alias("other"))
         more = more.where("query != other").distinct().join(found.select("query", "other"), ["query", "other"], "left_anti")

@@ -77,3 +77,17 @@ def test_graph_search_finds_most_neighbours(spark, monkeypatch):
     vectors = centres[rng.integers(0, 20, 1500)] + 0.4 * rng.normal(size=(1500, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     assert nearest_share(spark, vectors) >= 0.9
+
+
+def test_graph_is_refined_until_it_settles(spark, monkeypatch):
+    # two divisions into tiny cells find so little that a few rounds are not enough
+    for name, value in {"CELL": 16, "DIVISIONS": 2, "NEIGHBOURS": 8, "REVERSE": 4}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(9).normal(size=(3000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("float32")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<float>")
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = np.argsort(-scores, axis=1)[:, :8]
+    hits = sum(row.other in nearest[row.node] for row in neighbours.build_graph(table).collect())
+    assert hits >= 0.6 * nearest.size
