@@ -98,9 +98,21 @@ def verdict(rules=RULES) -> Column:
 
 
 def judge(docs: DataFrame, rules=RULES) -> DataFrame:
-    """All measures of each document, whether it fails the base limits, and whether it is kept."""
+    """All measures of each document, whether it fails the base limits, and whether it is kept.
+
+    The result can be filtered at no extra cost: each row's measures come out of a one-element
+    ``explode``, into which Spark moves no filter and so does not work them out again.
+    """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    judged = measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return judged.select(F.explode(F.array(F.struct("*"))).alias("_judged")).select("_judged.*")
+
+
+def keep_good(docs: DataFrame, rules=RULES) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    # the whole row takes the place of the id, so rows with null or repeated ids are judged one by one
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    return judge(rows, rules).where("kept").select("doc_id.*")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 Quality rules drop junk, repeated passages are cut, one document of each group of near
 copies stays, the sources are mixed to their target weights, and the mix is encoded.
+
+Defined results: documents with a null or empty text, or one without words, are junk. Rows
+with null or repeated ids are treated one by one, but a row with a null id loses no repeated
+passage, and such a row or one of several with equal ids is never the earlier place of one.
+Texts are processed whole, however long. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,13 +19,9 @@ from clicklens.llm.tables import read_table, stored
 from clicklens.llm.wordpiece import read_vocabulary, vocabulary_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
-
-
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _only(docs, quality.judge(docs).where("kept").select("doc_id"))
+    return quality.keep_good(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all others."""
-    return _only(docs, jaccard_join.join_similar(docs).where("doc_id = component_id").select("doc_id"))
+    """One document of each group of near copies, the first as stored, and all others."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")
+    first = jaccard_join.join_similar(rows.select("doc_id", "row.text")).where("doc_id = component_id")
+    return rows.join(first, "doc_id", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
