@@ -122,9 +122,9 @@ def test_values_unseen_in_training_share_one_embedding(spark):
     cfg = net.NetConfig(embed_dim=3, hidden=(4,))
     layout = net.Layout(("device", "os"), (10, 5))
     rows = spark.createDataFrame([(1, 1, 0), (2, 4, 1)], "row_id long, device int, os int")
-    params = net.init_params(spark, layout, cfg)
-    params = net.share_unseen(params, net.seen_keys(rows, layout), layout)
-    assert params.count() == net.init_params(spark, layout, cfg).count()
+    params = net.with_means(net.init_params(net.seen_keys(rows, layout), layout, cfg), layout)
+    # two values seen in each column, one mean for each, four units of a layer and the output
+    assert {r["kind"]: r["count"] for r in params.groupBy("kind").count().collect()} == {"emb": 4, "mean": 2, "dense": 5}
     asked = spark.createDataFrame([(1, 7, 0), (2, 9, 0), (3, 5000, 0), (4, None, 0), (5, 4, 0)], "row_id long, device int, os int")
     scores = {r["row_id"]: r["score"] for r in net.score(asked, params, layout, cfg, 2).collect()}
     assert [scores[i] for i in (2, 3, 4)] == pytest.approx([scores[1]] * 3, abs=1e-12)
@@ -141,7 +141,7 @@ def test_network_learns_stops_early_and_scores_repeatably(spark, data_root):
     if len(epochs) < 6:
         best_before = max(valid[e] for e in epochs[:-1])
         assert valid[epochs[-1]] - best_before <= 1e-4
-    first = network.read_predictions(spark, network.score_network(spark, data_dir, model))
+    first = network.read_predictions(spark, network.score_network(spark, builds.behaviour_feature_build(spark, data_dir), model))
     scoring = ingest.scoring_log_ingest(spark, data_dir)
     assert first.count() == scoring.count() == first.select("click_id").distinct().count()
     layout, cfg, params, _ = network.load_model(spark, model)
