@@ -86,16 +86,21 @@ def find_anchors(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(docs: DataFrame) -> DataFrame:
-    """(hash, doc_id, at): the first place in each (doc_id, text) of each of its anchors."""
+    """(hash, doc_id, at): the first place in each (doc_id, text) of each of its anchors.
+
+    A text in which an anchor comes back has one more row, with nulls for hash and place.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, rows = [], []
+            found, rows, repetitive = [], [], []
             for row, text in enumerate(batch.column(1)):
                 words = Words(text.as_py().encode())
                 if len(words.hashes) >= RUN_WORDS:
                     at, hashes = find_anchors(words.hashes)
                     hashes, first = np.unique(hashes, return_index=True)
+                    if len(first) < len(at):
+                        repetitive.append(row)
                     found.append((hashes, at[first]))
                     rows.append(np.full(len(first), row))
             if found:
@@ -103,15 +108,21 @@ def anchors(docs: DataFrame) -> DataFrame:
                 rows = pa.array(np.concatenate(rows))
                 columns = [pa.array(hashes), batch.column(0).take(rows), pa.array(at.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "at"])
+            if repetitive:
+                nothing = [pa.nulls(len(repetitive), kind) for kind in (pa.int64(), pa.int32())]
+                yield pa.RecordBatch.from_arrays([nothing[0], batch.column(0).take(pa.array(repetitive)), nothing[1]], ["hash", "doc_id", "at"])
 
     return docs.mapInArrow(find, "hash long, doc_id long, at int")
 
 
 def repeated_parts(docs: DataFrame) -> DataFrame:
-    """(_doc_id, _parts): for each (doc_id, text) words of earlier documents it may repeat, and from where."""
+    """(_doc_id, parts): for each (doc_id, text) words of earlier documents it may repeat, and from where.
+
+    Texts that may repeat only themselves have an empty list, and all others no row.
+    """
     found = stored(anchors(docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")), "passage-anchors")
     place = F.struct("doc_id", "at")
-    origins = found.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+    origins = found.where("hash IS NOT NULL").groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
     origins = origins.where("n > 1").select("hash", "origin")
     again = found.join(origins.hint("shuffle_hash"), "hash").where(place != F.col("origin"))
     shift = (F.col("at") - F.col("origin.at")).alias("shift")
@@ -121,7 +132,9 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     start = F.greatest(F.col("first") - WINDOW, "shift", F.lit(0))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), start - F.col("shift") + 1, F.col("last") - start + RUN_WORDS + WINDOW)
     part = F.struct(start.alias("at"), F.array_join(words, " ").alias("words"))
-    return runs.groupBy("_doc_id").agg(F.collect_set(part).alias("_parts"))
+    own = found.where("hash IS NULL").select(F.col("doc_id").alias("_doc_id"))
+    every = runs.select("_doc_id", part.alias("part")).unionByName(own, allowMissingColumns=True)
+    return every.groupBy("_doc_id").agg(F.collect_set("part").alias("parts"))
 
 
 def repeats(words: Words, at: int, earlier: Words, start: int, n: int) -> Iterator[tuple[int, int]]:
@@ -182,9 +195,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that occurred before; the text around them stays."""
     # both joins read the texts dealt by id, so that one shuffle of them serves both; the parts grow too, and are never broadcast
     known = docs.where("doc_id IS NOT NULL")
-    parts = repeated_parts(known).hint("shuffle_hash")
-    joined = known.join(parts, F.col("doc_id") == F.col("_doc_id"), "left").select(*docs.columns, "_parts")
+    parts = repeated_parts(known.select("doc_id", "text")).hint("shuffle_hash")
     names, schema = docs.columns, docs.schema
+    # as a struct, and then by place, the columns clash with no others
+    rows = known.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+    joined = rows.join(parts, F.col("_id") == F.col("_doc_id"), "left").select("_row.*", "parts").toDF(*[f"c{i}" for i in range(len(names) + 1)])
     place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +208,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
             texts = []
             for text, found in zip(columns[place], parts):
                 text = text.as_py()
-                if text:
-                    earlier = [(part["at"], part["words"].encode()) for part in found.as_py() or ()]
+                if text and found.is_valid:
+                    earlier = [(part["at"], part["words"].encode()) for part in found.as_py()]
                     text = without_repeats(text.encode(), earlier).decode()
                 texts.append(text)
             columns[place] = pa.array(texts, columns[place].type)

@@ -89,12 +89,18 @@ def test_passages_within_lines_go_whole(spark):
         (6, f"{words('i', 90)}"),
         (None, passage),
     ]
-    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.dedup_lines(docs).collect()
     want = [
         rows[0], (2, f"first\n{words('c', 5)} {words('d', 40)}\nlast"), (3, f"{words('e', 3)}\n{words('f', 3)}"), (4, ""),
         rows[4], (6, words("h", 4)), rows[6], rows[7],
     ]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    # columns with names that the operator uses inside stay as they are
+    names = ["parts", "_parts", "_doc_id", "first", "last", "shift", "hash", "at", "origin"]
+    more = line_dedup.dedup_lines(docs.selectExpr("*", *[f"'x' AS {name}" for name in names]))
+    assert more.columns == [*docs.columns, *names]
+    assert sorted((tuple(row)[:2] for row in more.collect()), key=str) == sorted(want, key=str)
 
 
 @pytest.mark.parametrize("name", [name for name in licences.TEMPLATES if name.endswith(("text", "header"))])
