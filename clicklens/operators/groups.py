@@ -82,12 +82,16 @@ def attach(df: DataFrame, table: DataFrame, keys: Sequence[str], bound: int = BR
     return df.join(right, list(keys), "left")
 
 
-def add_group_features(df: DataFrame, specs: Sequence[GroupFeature]) -> DataFrame:
-    """Attach every feature of ``specs``; the row count is unchanged."""
+def add_group_features(df: DataFrame, specs: Sequence[GroupFeature], onto: DataFrame | None = None) -> DataFrame:
+    """Attach every feature of ``specs``; the row count is unchanged.
+
+    The features are attached to ``onto``, by default ``df`` itself; give the
+    same rows with more columns there, and they are not computed for the groups.
+    """
     by_keys: dict[tuple[str, ...], list[GroupFeature]] = {}
     for spec in specs:
         by_keys.setdefault(tuple(spec.keys), []).append(spec)
-    out = df
+    out = df if onto is None else onto
     for keys, group in by_keys.items():
         table = df.groupBy(*keys).agg(*[_agg_expr(s).alias(s.out) for s in group])
         out = attach(out, table, keys)

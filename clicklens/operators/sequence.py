@@ -17,22 +17,23 @@ exact key-wide ones:
 The summary has at most one row per (key, bucket), and a key's summary rows --
 one per non-empty bucket -- are all that meet in one task.
 
-Most keys of a click log are small, and for them the summary would be about as
-large as the data.  :func:`with_time_sequence` therefore buckets only the hot
-keys: a hashed sample finds the keys with an estimated ``hotKeyRows`` rows or
-more (at most ``MAX_HOT_KEYS`` of them, so the list is broadcast), each gets a
-time-bucket width sized to its estimated count, and every other key runs as
-one plain window partition with no summary at all.  A hot key the sample
-misses is still exact; it just runs in one task.
+Most keys of a click log are short, and for them the summary would be about as
+large as the data.  :func:`time_parts` therefore counts the rows of each key and
+cuts only the long ones, at times that leave about as many rows in each part.
+:func:`with_time_sequence` then runs every other key as one plain window
+partition.  On a log without long keys the whole plan is that one window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.sources.store import new_attempt_name, work_dir
+
 HOUR_US = 3_600_000_000
 
 _B = "_sq_bucket"
@@ -40,7 +41,7 @@ _B = "_sq_bucket"
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"_sq_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(renamed[f"_sq_r_{c}"]) for c in cols]
+    cond = [F.col(c).eqNullSafe(F.col(f"_sq_r_{c}")) for c in cols]
     return left.join(renamed, cond, "inner").drop(*[f"_sq_r_{c}" for c in cols])
 
 
@@ -163,49 +164,95 @@ def _whole_key_outputs(part, rank, size, prev, next, cumsum) -> list[Column]:
     return outputs
 
 
-HOT_ROWS_CONF = "clicklens.sequence.hotKeyRows"
-"""Session setting: keys with at least this many rows (estimated) are split into time buckets."""
+def short_key_columns(
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    rank: str | None = None,
+    size: str | None = None,
+    prev: Mapping[str, str] | None = None,
+    next: Mapping[str, str] | None = None,
+    cumsum: Mapping[str, str] | None = None,
+) -> list[Column]:
+    """The outputs of :func:`with_sequence` as plain window columns, for keys that fit into one task."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    outputs: list[Column] = []
+    if rank:
+        outputs.append((F.row_number().over(w) - 1).cast("long").alias(rank))
+    if size:
+        outputs.append(F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long").alias(size))
+    outputs += [F.lag(c).over(w).alias(o) for o, c in (prev or {}).items()]
+    outputs += [F.lead(c).over(w).alias(o) for o, c in (next or {}).items()]
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outputs += [F.sum(c).over(so_far).alias(o) for o, c in (cumsum or {}).items()]
+    return outputs
+
 
-HOT_SAMPLE_CONF = "clicklens.sequence.hotKeySample"
-"""Session setting: fraction of rows sampled to find the hot keys."""
+PART_ROWS_CONF = "clicklens.sequence.partRows"
+"""Session setting: keys with more rows are cut into parts of about this many."""
 
-DEFAULT_HOT_ROWS = 100_000
-DEFAULT_HOT_SAMPLE = 0.01
-MAX_HOT_KEYS = 10_000
-"""Most keys split per call; bounds the broadcast hot-key list."""
+DEFAULT_PART_ROWS = 100_000
 
-MIN_WIDTH_US = 1_000_000
+PART = "_sq_part"
 
 
-def hot_keys(sample_from: DataFrame, keys: Sequence[str], time_us: str, max_width_us: int) -> DataFrame:
-    """(keys, ``_sq_w``): keys with an estimated ``hotKeyRows`` rows or more and their bucket width.
+@dataclass(frozen=True)
+class TimeParts:
+    """The keys over ``by`` that are too long for one task, and when their parts start.
 
-    Read from a sample of ``sample_from`` chosen by a hash of each row's key
-    and time, so every evaluation sees the same sample.  The width aims at
-    ``hotKeyRows`` rows per bucket over the key's sampled time span, between
-    one second and ``max_width_us``.  At most ``MAX_HOT_KEYS`` keys, the
-    largest first; this bound is what makes the table safe to broadcast.
+    ``starts`` has (by..., ``_sq_starts``), the ascending start times of each long
+    key's parts.  It holds one time for each ``partRows`` rows at most.  It is
+    None if no key is long.
     """
-    spark = sample_from.sparkSession
-    rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    fraction = float(spark.conf.get(HOT_SAMPLE_CONF, str(DEFAULT_HOT_SAMPLE)))
-    # Rows are picked by a hash of their key and time, not by position, so a
-    # recomputed task (say after a lost executor) picks the same rows.
-    picked = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.col(time_us)), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
-    sampled = sample_from if fraction >= 1.0 else sample_from.filter(picked)
-    counts = sampled.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_sq_sc"),
-        (F.max(time_us) - F.min(time_us) + 1).alias("_sq_span"),
-    )
-    # A total order (count, then the keys) makes the cut at MAX_HOT_KEYS the same
-    # on every evaluation, so both branches of the caller see one list.
-    top = counts.filter(F.col("_sq_sc") >= max(1.0, rows * min(fraction, 1.0))).orderBy(
-        F.col("_sq_sc").desc(), *[F.col(k).asc_nulls_first() for k in keys]
-    ).limit(MAX_HOT_KEYS)
-    estimated = F.col("_sq_sc") / F.lit(min(fraction, 1.0))
-    width = F.floor(F.col("_sq_span") * F.lit(float(rows)) / estimated)
-    width = F.least(F.greatest(width, F.lit(MIN_WIDTH_US)), F.lit(int(max_width_us))).cast("long")
-    return top.select(*keys, width.alias("_sq_w"))
+
+    by: tuple[str, ...]
+    starts: DataFrame | None = None
+
+    @property
+    def none(self) -> TimeParts:
+        """For rows that hold no long key."""
+        return TimeParts(self.by)
+
+    def short(self, df: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return df if self.starts is None else df.join(self.starts, list(self.by), "left_anti")
+
+    def long(self, df: DataFrame, time_us: str) -> DataFrame:
+        """The rows of the long keys with their part's number in ``_sq_part``."""
+        return self._numbered(df.join(self.starts, list(self.by)), time_us)
+
+    def numbered(self, df: DataFrame, time_us: str) -> DataFrame:
+        """All rows; ``_sq_part`` is null for those of other keys."""
+        return self._numbered(df.join(self.starts, list(self.by), "left"), time_us)
+
+    @staticmethod
+    def _numbered(joined: DataFrame, time_us: str) -> DataFrame:
+        # a binary search for the number of parts that have started by then
+        steps = F.array(*[F.lit(1 << k) for k in range(24, -1, -1)])
+        started = lambda at, step: F.when(F.get("_sq_starts", at + step - 1) <= F.col(time_us), at + step).otherwise(at)
+        number = F.when(F.col("_sq_starts").isNotNull(), F.aggregate(steps, F.lit(0), started))
+        return joined.withColumn(PART, number.cast("long")).drop("_sq_starts")
+
+
+def time_parts(df: DataFrame, by: Sequence[str], time_us: str) -> TimeParts:
+    """Find the keys of ``df`` with more than ``partRows`` rows and cut them by time.
+
+    All rows are counted, so no long key is missed.  Rows of one second stay
+    together.  What is found is stored, so that Spark knows its size.
+    """
+    spark, by = df.sparkSession, list(by)
+    rows = int(spark.conf.get(PART_ROWS_CONF, str(DEFAULT_PART_ROWS)))
+    long = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_sq_n")).where(F.col("_sq_n") > rows).select(*by)
+    if long.isEmpty():
+        return TimeParts(tuple(by))
+    second = (F.floor(F.col(time_us) / 1_000_000) * 1_000_000).alias("_sq_s")
+    seconds = df.join(long, by, "left_semi").groupBy(*by, second).agg(F.count(F.lit(1)).alias("_sq_n"))
+    before = F.sum("_sq_n").over(Window.partitionBy(*by).orderBy("_sq_s")) - F.col("_sq_n")
+    parts = seconds.select(*by, "_sq_s", F.floor(before / rows).alias(PART)).groupBy(*by, PART).agg(F.min("_sq_s").alias("_sq_s"))
+    starts = parts.groupBy(*by).agg(F.sort_array(F.collect_list("_sq_s")).alias("_sq_starts"))
+    path = work_dir(spark, "time-parts", new_attempt_name())
+    starts.write.parquet(path)
+    return TimeParts(tuple(by), spark.read.parquet(path))
 
 
 def with_time_sequence(
@@ -214,36 +261,20 @@ def with_time_sequence(
     order: Sequence[str],
     time_us: str,
     *,
-    sample_from: DataFrame | None = None,
-    max_width_us: int = HOUR_US,
+    parts: TimeParts | None = None,
     null_safe: bool = False,
     **outputs,
 ) -> DataFrame:
-    """:func:`with_sequence` over keys ordered by a microsecond time, splitting only hot keys.
+    """:func:`with_sequence` over keys ordered by a microsecond time, cutting only long keys.
 
-    ``order`` must lead with ``time_us``.  Hot keys (see :func:`hot_keys`,
-    sampled from ``sample_from``, default ``df``; pass a cheaper frame with
-    the same keys when ``df`` is expensive to compute) get time buckets of
-    their own width; all other keys run as one window partition each.
+    ``order`` must lead with ``time_us``.  ``parts`` may come from a cheaper or
+    wider table with the same keys, and serves every key set that holds its
+    columns; by default the first of ``keys`` is looked at in ``df``.
     ``outputs`` are those of :func:`with_sequence`.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(sample_from if sample_from is not None else df, keys, time_us, max_width_us))
-    flagged = _null_safe_left_join(df, hot, keys) if null_safe else df.join(hot, keys, "left")
-    bucket = F.floor(F.col(time_us) / F.col("_sq_w")).cast("long")
-    res = with_sequence(
-        flagged, keys, order, bucket, null_safe=null_safe, whole_keys_when_null=True, **outputs
-    )
-    return res.drop("_sq_w")
-
-
-def _null_safe_left_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_sq_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(renamed[f"_sq_r_{c}"]) for c in cols]
-    return left.join(renamed, cond, "left").drop(*[f"_sq_r_{c}" for c in cols])
-
-
-def time_bucket(time_us: str | Column, width_us: int = HOUR_US) -> Column:
-    """Bucket of a microsecond time for :func:`with_sequence`."""
-    t = F.col(time_us) if isinstance(time_us, str) else time_us
-    return F.floor(t / F.lit(width_us)).cast("long")
+    parts = parts or time_parts(df, keys[:1], time_us)
+    if parts.starts is None:
+        return df.select("*", *short_key_columns(keys, order, **outputs))
+    placed = parts.numbered(df, time_us)
+    return with_sequence(placed, keys, order, F.col(PART), null_safe=null_safe, whole_keys_when_null=True, **outputs).drop(PART)

@@ -1,23 +1,22 @@
 """Per-key click sequences: order, later clicks, gaps, rolling distinct counts.
 
 All of them order the clicks of a key by (click_time, click_seq), so equal
-times are broken by the click id, and all run through
-:func:`clicklens.operators.sequence.with_time_sequence`, which splits the hot
-keys (found from a sample) into time buckets so a hot ip never lands in one
-task, and runs every other key as one plain window partition.  ``bucket_us``
-is the widest bucket a hot key gets.
+times are broken by the click id.  Key sets that share a column, such as the
+ip, also share one shuffle by it: all their windows run in the same tasks.  Only
+keys that are too long for a task are cut by time and put together again (see
+:mod:`clicklens.operators.sequence`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import epoch_micros, epoch_seconds
-from clicklens.operators.sequence import HOUR_US, with_time_sequence
+from clicklens.operators.sequence import HOUR_US, PART, TimeParts, short_key_columns, time_parts, with_sequence, with_time_sequence
 
 NO_CLICK_SECONDS = 3e10
 """Gap used when a key has no next (or previous) click; ln(1 + 3e10) = 24.124463."""
@@ -32,6 +31,67 @@ def key_name(keys: Sequence[str]) -> str:
     return "_".join(keys)
 
 
+#: What each kind of ordered feature needs of its key's sequence.
+_NEEDS = {
+    "order": {"rank": "rank"},
+    "future": {"rank": "rank", "size": "size"},
+    "size": {"size": "size"},
+    "next_gap": {"next": _T},
+    "prev_gap": {"prev": _T},
+}
+
+
+def _needed(kind: str, name: str) -> dict:
+    """Arguments of ``with_sequence`` for one feature, its columns named after it."""
+    return {what: ({f"_w_{what}_{name}": source} if what in ("next", "prev") else f"_w_{what}_{name}") for what, source in _NEEDS[kind].items()}
+
+
+def _value(kind: str, name: str) -> Column:
+    part = {what: F.col(f"_w_{what}_{name}") for what in _NEEDS[kind]}
+    if kind == "future":
+        return part["size"] - 1 - part["rank"]
+    if kind == "next_gap":
+        return (part["next"] - F.col(_T)) / 1e6
+    if kind == "prev_gap":
+        return (F.col(_T) - part["prev"]) / 1e6
+    return part["rank" if kind == "order" else "size"]
+
+
+def add_key_sequences(
+    df: DataFrame,
+    wanted: Mapping[str, tuple[str, Sequence[str]]],
+    *,
+    time_col: str = "click_time",
+    tie: str = "click_seq",
+    parts: TimeParts | None = None,
+) -> DataFrame:
+    """Ordered features of several key sets: ``wanted`` maps a name to (kind, keys).
+
+    * ``order``: earlier clicks of the key (0, 1, 2, ... without gaps)
+    * ``future``: later clicks of the key (0 for the last)
+    * ``size``: clicks of the key
+    * ``next_gap`` / ``prev_gap``: seconds to the next click / since the
+      previous one, null when there is none (0 for an equal time)
+
+    All key sets hold the columns of ``parts`` (by default the first column of the
+    first one), by which the clicks are shuffled once for all features.  ``tie``
+    must be unique per click.
+    """
+    keyed = df.withColumn(_T, epoch_micros(time_col))
+    parts = parts or time_parts(keyed, next(iter(wanted.values()))[1][:1], _T)
+    order = [_T, tie]
+    columns = [c for name, (kind, keys) in wanted.items() for c in short_key_columns(keys, order, **_needed(kind, name))]
+    values = [_value(kind, name).alias(name) for name, (kind, _) in wanted.items()]
+    out = parts.short(keyed).repartition(*parts.by).select("*", *columns).select(*df.columns, *values)
+    if parts.starts is None:
+        return out
+    long = rows = parts.long(keyed, _T)
+    for name, (kind, keys) in wanted.items():
+        found = with_sequence(rows, keys, order, F.col(PART), **_needed(kind, name))
+        long = long.join(found.select(tie, _value(kind, name).alias(name)), tie)
+    return out.unionByName(long.select(*df.columns, *wanted))
+
+
 def add_key_sequence(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,43 +101,11 @@ def add_key_sequence(
     size_name: str | None = None,
     next_gap_name: str | None = None,
     prev_gap_name: str | None = None,
-    time_col: str = "click_time",
-    tie: str = "click_seq",
-    bucket_us: int = HOUR_US,
+    **kw,
 ) -> DataFrame:
-    """Ordered features of one key set in a single pass.
-
-    * ``order_name``: earlier clicks of the key (0, 1, 2, ... without gaps)
-    * ``future_name``: later clicks of the key (0 for the last)
-    * ``size_name``: clicks of the key
-    * ``next_gap_name`` / ``prev_gap_name``: seconds to the next click / since
-      the previous one, null when there is none (0 for an equal time)
-    """
-    keyed = df.withColumn(_T, epoch_micros(time_col))
-    need_size = future_name or size_name
-    seq = with_time_sequence(
-        keyed,
-        keys,
-        [_T, tie],
-        _T,
-        max_width_us=bucket_us,
-        rank="_w_rank" if (order_name or future_name) else None,
-        size="_w_size" if need_size else None,
-        prev={"_w_prev": _T} if prev_gap_name else None,
-        next={"_w_next": _T} if next_gap_name else None,
-    )
-    outs: list[Column] = []
-    if order_name:
-        outs.append(F.col("_w_rank").alias(order_name))
-    if future_name:
-        outs.append((F.col("_w_size") - 1 - F.col("_w_rank")).alias(future_name))
-    if size_name:
-        outs.append(F.col("_w_size").alias(size_name))
-    if next_gap_name:
-        outs.append(((F.col("_w_next") - F.col(_T)) / 1e6).alias(next_gap_name))
-    if prev_gap_name:
-        outs.append(((F.col(_T) - F.col("_w_prev")) / 1e6).alias(prev_gap_name))
-    return seq.select(*df.columns, *outs)
+    """Ordered features of one key set, each under the name given for it (see :func:`add_key_sequences`)."""
+    names = {"order": order_name, "future": future_name, "size": size_name, "next_gap": next_gap_name, "prev_gap": prev_gap_name}
+    return add_key_sequences(df, {name: (kind, keys) for kind, name in names.items() if name}, **kw)
 
 
 def add_click_order(df: DataFrame, keys: Sequence[str], name: str | None = None, **kw) -> DataFrame:
@@ -90,6 +118,18 @@ def add_future_clicks(df: DataFrame, keys: Sequence[str], name: str | None = Non
     return add_key_sequence(df, keys, future_name=name or f"{key_name(keys)}_future_clicks", **kw)
 
 
+def log_gap(gap: str, fill: float = NO_CLICK_SECONDS, truncate: bool = False) -> Column:
+    """ln(1 + gap in seconds), ``fill`` seconds for null; ``truncate`` rounds down to a long."""
+    value = F.log1p(F.coalesce(F.col(gap), F.lit(float(fill))))
+    return F.floor(value).cast("long") if truncate else value
+
+
+def add_log_gaps(df: DataFrame, wanted: Mapping[str, Sequence[str]], kind: str = "next_gap", truncate: bool = False, **kw) -> DataFrame:
+    """Log gaps to the next (or previous) click of several key sets; ``wanted`` maps names to keys."""
+    found = add_key_sequences(df, {name: (kind, keys) for name, keys in wanted.items()}, **kw)
+    return found.select(*df.columns, *[log_gap(name, truncate=truncate).alias(name) for name in wanted])
+
+
 def add_next_click_gap(
     df: DataFrame,
     keys: Sequence[str],
@@ -107,12 +147,9 @@ def add_next_click_gap(
     """
     out = name or (f"{key_name(keys)}_nextClickTime" if truncate else f"sample_{key_name(keys)}_nextClick")
     res = add_key_sequence(df, keys, next_gap_name="_w_gap", **kw)
-    gap = F.col("_w_gap")
     if wrap_days:
-        gap = F.pmod(gap, F.lit(86400.0))
-    value = F.log1p(F.coalesce(gap, F.lit(float(fill))))
-    value = F.floor(value).cast("long") if truncate else value
-    return res.select(*df.columns, value.alias(out))
+        res = res.withColumn("_w_gap", F.pmod("_w_gap", F.lit(86400.0)))
+    return res.select(*df.columns, log_gap("_w_gap", fill, truncate).alias(out))
 
 
 def add_prev_click_gap(
@@ -126,8 +163,7 @@ def add_prev_click_gap(
     """ln(1 + seconds since the key's previous click), ``fill`` seconds when none."""
     out = name or f"sample_{key_name(keys)}_preClick"
     res = add_key_sequence(df, keys, prev_gap_name="_w_gap", **kw)
-    value = F.log1p(F.coalesce(F.col("_w_gap"), F.lit(float(fill))))
-    return res.select(*df.columns, value.alias(out))
+    return res.select(*df.columns, log_gap("_w_gap", fill).alias(out))
 
 
 def add_next_click_seconds(
@@ -138,7 +174,6 @@ def add_next_click_seconds(
     batch_col: str | None = "batch_id",
     time_col: str = "click_time",
     tie: str = "click_seq",
-    bucket_us: int = HOUR_US,
 ) -> DataFrame:
     """Raw whole seconds to the next click of the key within its batch.
 
@@ -146,67 +181,47 @@ def add_next_click_seconds(
     """
     full_keys = ([batch_col] if batch_col else []) + list(keys)
     keyed = df.withColumn("_w_s", epoch_seconds(time_col)).withColumn(_T, epoch_micros(time_col))
-    seq = with_time_sequence(keyed, full_keys, [_T, tie], _T, max_width_us=bucket_us, next={"_w_ns": "_w_s"})
+    parts = time_parts(keyed, full_keys[: 2 if batch_col else 1], _T)
+    seq = with_time_sequence(keyed, full_keys, [_T, tie], _T, parts=parts, next={"_w_ns": "_w_s"})
     value = F.coalesce(F.col("_w_ns"), F.lit(BATCH_GAP_BASE)) - F.col("_w_s")
     return seq.select(*df.columns, value.cast("long").alias(name))
 
 
-def _value_neighbours(base: DataFrame, keys: Sequence[str], value: str, tie: str, bucket_us: int) -> DataFrame:
-    """Previous and next time of the same (key, value) for every occurrence."""
-    occ = base.filter(F.col(value).isNotNull()).select(*keys, value, _T, tie)
-    return with_time_sequence(
-        occ,
-        list(keys) + [value],
-        [_T, tie],
-        _T,
-        max_width_us=bucket_us,
-        prev={"_w_p": _T},
-        next={"_w_n": _T},
-    )
-
-
-def _sweep(base: DataFrame, nb: DataFrame, keys: Sequence[str], spans: Sequence[int], bucket_us: int) -> DataFrame:
-    """Running count of distinct values per key at every row of ``base``, one column per span.
+def _rolling(base: DataFrame, keys: Sequence[str], value: str, tie: str, spans: Sequence[int], parts: TimeParts) -> DataFrame:
+    """Running count of distinct values per key at every row of ``base``, in ``_w_cnt{i}`` for ``spans[i]``.
 
-    Column ``_w_cnt{i}`` holds the count for ``spans[i]``.  All spans share one
+    Every row becomes itself and the changes it brings.  All spans share one
     sweep: a run starts at the same occurrences for every span it starts
     for, so start events carry a +1 in each such span's column, and each span
     adds its own end events.  One running sum per column then gives every
     span's count in a single pass over the key.
     """
-    t = F.col(_T)
+    seen = with_time_sequence(base, [*keys, value], [_T, tie], _T, parts=parts, null_safe=True, prev={"_w_p": _T}, next={"_w_n": _T})
+    t, there = F.col(_T), F.col(value).isNotNull()
     deltas = [f"_w_d{i}" for i in range(len(spans))]
 
-    def event(at: Column, values: list[Column]) -> Column:
-        return F.struct(at.alias("_w_et"), *[v.cast("int").alias(d) for v, d in zip(values, deltas)])
+    def event(at: Column, values: list[Column], is_row: bool = False) -> Column:
+        # at one time, changes come before rows
+        return F.struct(at.alias("_w_et"), F.lit(int(is_row)).alias("_w_k"), *[v.cast("int").alias(d) for v, d in zip(values, deltas)])
 
-    # Every occurrence yields its start event and one end event per span in a
-    # single pass over the neighbour table; events that change no count are dropped.
-    starts = event(t, [F.col("_w_p").isNull() | (t - F.col("_w_p") >= F.lit(int(s))) for s in spans])
+    starts = event(t, [there & (F.col("_w_p").isNull() | (t - F.col("_w_p") >= F.lit(int(s)))) for s in spans])
     ends = [
         event(
             t + F.lit(int(span)),
             [
-                -(F.col("_w_n").isNull() | (F.col("_w_n") - t >= F.lit(int(span)))).cast("int") if j == i else F.lit(0)
+                -(there & (F.col("_w_n").isNull() | (F.col("_w_n") - t >= F.lit(int(span))))).cast("int") if j == i else F.lit(0)
                 for j in range(len(spans))
             ],
         )
         for i, span in enumerate(spans)
     ]
-    changes = F.filter(F.array(starts, *ends), lambda e: reduce(lambda a, b: a | b, [e[d] != 0 for d in deltas]))
-    events = nb.select(*keys, F.inline(changes)).withColumn("_w_k", F.lit(0))
-    queries = base.select("*", t.alias("_w_et"), *[F.lit(0).alias(d) for d in deltas], F.lit(1).alias("_w_k"))
-    stacked = queries.unionByName(events, allowMissingColumns=True)
+    row = event(t, [F.lit(0)] * len(spans), is_row=True)
+    events = F.filter(F.array(row, starts, *ends), lambda e: reduce(lambda a, b: a | b, [e["_w_k"] == 1, *[e[d] != 0 for d in deltas]]))
     swept = with_time_sequence(
-        stacked,
-        keys,
-        ["_w_et", "_w_k"],
-        "_w_et",
-        sample_from=base.select(*keys, t.alias("_w_et")),
-        max_width_us=bucket_us,
-        cumsum={f"_w_cnt{i}": d for i, d in enumerate(deltas)},
+        seen.select(*base.columns, F.inline(events)), keys, ["_w_et", "_w_k"], "_w_et",
+        parts=parts, cumsum={f"_w_cnt{i}": d for i, d in enumerate(deltas)},
     )
-    return swept.filter(F.col("_w_k") == 1)
+    return swept.filter(F.col("_w_k") == 1).drop("_w_et", "_w_k", *deltas)
 
 
 def _count_column(log_floor: bool, i: int = 0) -> Column:
@@ -214,32 +229,46 @@ def _count_column(log_floor: bool, i: int = 0) -> Column:
     return F.floor(F.log(count.cast("double"))).cast("long") if log_floor else count
 
 
-def add_rolling_nunique(
+def add_rolling_nuniques(
     df: DataFrame,
-    keys: Sequence[str],
+    wanted: Mapping[str, Sequence[str]],
     value: str,
     span_us: int,
-    name: str,
     *,
     time_col: str = "click_time",
     tie: str = "click_seq",
-    bucket_us: int = HOUR_US,
+    parts: TimeParts | None = None,
     log_floor: bool = False,
 ) -> DataFrame:
-    """Distinct ``value`` per key among clicks in (t - span, t], all clicks at t included.
-
-    Computed as a sweep, in O(n log n) however dense the window: an
-    occurrence of (key, value) at time s covers [s, s + span).  Consecutive
-    occurrences closer than ``span`` merge into one run, which emits +1 at its
-    first occurrence and -1 at its last occurrence plus ``span``.  The distinct
-    count at a click is the running sum of those events up to its time, with
-    events at an equal time counted first.  ``log_floor`` returns
-    floor(ln(count)) instead.  Null values are not counted.
+    """Distinct ``value`` per key among clicks in (t - span, t], all clicks at t included, for several key sets.
+
+    ``wanted`` maps names to keys, which all hold the first column of the first set;
+    one shuffle by it serves them all.  Computed as a sweep, in O(n log n)
+    however dense the window: an occurrence of (key, value) at time s covers
+    [s, s + span).  Consecutive occurrences closer than ``span`` merge into one
+    run, which emits +1 at its first occurrence and -1 at its last occurrence
+    plus ``span``.  The distinct count at a click is the running sum of those
+    events up to its time, with events at an equal time counted first.
+    ``log_floor`` returns floor(ln(count)) instead.  Null values are not counted.
     """
     base = df.withColumn(_T, epoch_micros(time_col))
-    nb = _value_neighbours(base, keys, value, tie, bucket_us)
-    swept = _sweep(base, nb, keys, [span_us], bucket_us)
-    return swept.select(*df.columns, _count_column(log_floor).alias(name))
+    parts = parts or time_parts(base, next(iter(wanted.values()))[:1], _T)
+    out = parts.short(base).repartition(*parts.by)
+    for name, keys in wanted.items():
+        out = _rolling(out, keys, value, tie, [span_us], parts.none).withColumn(name, _count_column(log_floor)).drop("_w_cnt0")
+    out = out.select(*df.columns, *wanted)
+    if parts.starts is None:
+        return out
+    long = rows = base.join(parts.starts, list(parts.by), "left_semi")
+    for name, keys in wanted.items():
+        found = _rolling(rows.select(_T, tie, *{*keys, value}), keys, value, tie, [span_us], parts)
+        long = long.join(found.select(tie, _count_column(log_floor).alias(name)), tie)
+    return out.unionByName(long.select(*df.columns, *wanted))
+
+
+def add_rolling_nunique(df: DataFrame, keys: Sequence[str], value: str, span_us: int, name: str, **kw) -> DataFrame:
+    """:func:`add_rolling_nuniques` for one key set."""
+    return add_rolling_nuniques(df, {name: keys}, value, span_us, **kw)
 
 
 def rolling_nunique_spans(
@@ -250,7 +279,6 @@ def rolling_nunique_spans(
     *,
     id_col: str = "click_seq",
     time_col: str = "click_time",
-    bucket_us: int = HOUR_US,
     log_floor: bool = False,
 ) -> DataFrame:
     """(id, one column per span) of rolling distinct counts, all spans in one sweep.
@@ -260,8 +288,8 @@ def rolling_nunique_spans(
     sweep serve every span, so the cost does not multiply with the spans.
     """
     base = df.select(id_col, time_col, value, *keys).withColumn(_T, epoch_micros(time_col))
-    nb = _value_neighbours(base, keys, value, id_col, bucket_us)
-    swept = _sweep(base, nb, keys, list(spans.values()), bucket_us)
+    parts = time_parts(base, keys[:1], _T)
+    swept = _rolling(base.repartition(*keys[:1]), keys, value, id_col, list(spans.values()), parts)
     return swept.select(id_col, *[_count_column(log_floor, i).alias(name) for i, name in enumerate(spans)])
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from clicklens.operators.sequence import HOUR_US
 from clicklens.operators.windows import (
     add_key_sequence,
-    add_next_click_gap,
+    add_key_sequences,
+    add_log_gaps,
     add_next_click_seconds,
-    add_prev_click_gap,
     add_rolling_apply,
     add_rolling_nunique,
+    add_rolling_nuniques,
     key_name,
     rolling_nunique_spans,
 )
@@ -60,30 +61,10 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_valid_clicks(spark, data_dir).select(*BASE)
 
 
-def side_by_side(base: DataFrame, parts, id_col: str = "click_seq") -> DataFrame:
-    """Join per-click feature tables, each computed from ``base``, back onto ``base``.
-
-    Every part reads the same input (its scan and shuffles are reused), so
-    features of different keys run side by side instead of nesting one plan
-    inside the next.
-    """
-    out = base
-    for part in parts:
-        out = out.join(part, id_col, "inner")
-    return out
-
-
-def add_click_orders(df: DataFrame, key_sets=ORDER_KEYS) -> DataFrame:
-    names = [f"{key_name(k)}_click_order" for k in key_sets]
-    return side_by_side(
-        df, [add_key_sequence(df, k, order_name=n).select("click_seq", n) for k, n in zip(key_sets, names)]
-    )
-
-
 def click_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier clicks with the same key, for the three order presets."""
-    res = add_click_orders(_clicks(spark, data_dir))
-    return res.select("click_seq", *[f"{key_name(k)}_click_order" for k in ORDER_KEYS])
+    wanted = {f"{key_name(k)}_click_order": ("order", k) for k in ORDER_KEYS}
+    return add_key_sequences(_clicks(spark, data_dir), wanted).select("click_seq", *wanted)
 
 
 CLICK_ORDER_SQL = with_clicks("""
@@ -97,10 +78,8 @@ FROM clicks""")
 
 def future_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later clicks with the same (ip, device, os) and the same ip."""
-    df = _clicks(spark, data_dir)
-    names = [f"{key_name(k)}_future_clicks" for k in FUTURE_KEYS]
-    parts = [add_key_sequence(df, k, future_name=n).select("click_seq", n) for k, n in zip(FUTURE_KEYS, names)]
-    return side_by_side(df, parts).select("click_seq", *names)
+    wanted = {f"{key_name(k)}_future_clicks": ("future", k) for k in FUTURE_KEYS}
+    return add_key_sequences(_clicks(spark, data_dir), wanted).select("click_seq", *wanted)
 
 
 FUTURE_CLICKS_SQL = with_clicks("""
@@ -112,18 +91,10 @@ SELECT click_seq,
 FROM clicks""")
 
 
-def add_next_gaps(df: DataFrame, key_sets=GAP_KEYS, truncate: bool = False) -> DataFrame:
-    parts = []
-    for keys in key_sets:
-        name = f"{key_name(keys)}_nextClickTime" if truncate else f"sample_{key_name(keys)}_nextClick"
-        parts.append(add_next_click_gap(df, keys, name, truncate=truncate).select("click_seq", name))
-    return side_by_side(df, parts)
-
-
 def next_click_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + seconds to the next click of the key) for the seven gap presets; 3e10 s when none."""
-    res = add_next_gaps(_clicks(spark, data_dir))
-    return res.select("click_seq", *[f"sample_{key_name(k)}_nextClick" for k in GAP_KEYS])
+    wanted = {f"sample_{key_name(k)}_nextClick": k for k in GAP_KEYS}
+    return add_log_gaps(_clicks(spark, data_dir), wanted).select("click_seq", *wanted)
 
 
 def _lead_gap_sql(keys, fill="3e10") -> str:
@@ -143,8 +114,8 @@ NEXT_CLICK_GAP_SQL = with_clicks(
 
 def next_click_time_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """floor(ln(1 + seconds to the next click)) for (ip, app, device, os) and (ip, os, device)."""
-    res = add_next_gaps(_clicks(spark, data_dir), TRUNCATED_GAP_KEYS, truncate=True)
-    return res.select("click_seq", *[f"{key_name(k)}_nextClickTime" for k in TRUNCATED_GAP_KEYS])
+    wanted = {f"{key_name(k)}_nextClickTime": k for k in TRUNCATED_GAP_KEYS}
+    return add_log_gaps(_clicks(spark, data_dir), wanted, truncate=True).select("click_seq", *wanted)
 
 
 NEXT_CLICK_TIME_TRUNCATED_SQL = with_clicks(
@@ -156,10 +127,8 @@ NEXT_CLICK_TIME_TRUNCATED_SQL = with_clicks(
 
 def prev_click_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + seconds since the previous click of the key); 3e10 s when none."""
-    df = _clicks(spark, data_dir)
-    names = [f"sample_{key_name(k)}_preClick" for k in PREV_KEYS]
-    parts = [add_prev_click_gap(df, k, n).select("click_seq", n) for k, n in zip(PREV_KEYS, names)]
-    return side_by_side(df, parts).select("click_seq", *names)
+    wanted = {f"sample_{key_name(k)}_preClick": k for k in PREV_KEYS}
+    return add_log_gaps(_clicks(spark, data_dir), wanted, "prev_gap").select("click_seq", *wanted)
 
 
 PREV_CLICK_GAP_SQL = with_clicks(
@@ -188,19 +157,10 @@ SELECT click_seq, CAST(batch_id AS BIGINT) AS batch_id,
 FROM b""")
 
 
-def add_rolling_channels(df: DataFrame, key_sets=ROLLING_KEYS, span_s: int = 3600, label: str = "1H") -> DataFrame:
-    parts = []
-    for keys in key_sets:
-        name = f"{key_name(keys)}_{label}_channel"
-        narrow = df.select("click_seq", "click_time", "channel", *keys)
-        parts.append(add_rolling_nunique(narrow, keys, "channel", span_s * 1_000_000, name).select("click_seq", name))
-    return side_by_side(df, parts)
-
-
 def rolling_channel_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct channels per key in (t - 1 hour, t], for the three rolling presets."""
-    res = add_rolling_channels(_clicks(spark, data_dir))
-    return res.select("click_seq", *[f"{key_name(k)}_1H_channel" for k in ROLLING_KEYS])
+    wanted = {f"{key_name(k)}_1H_channel": k for k in ROLLING_KEYS}
+    return add_rolling_nuniques(_clicks(spark, data_dir), wanted, "channel", HOUR_US).select("click_seq", *wanted)
 
 
 def _rolling_join_sql(keys, value, span_s, name, wrap="{}") -> str:

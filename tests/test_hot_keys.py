@@ -1,14 +1,13 @@
-"""Hot-key splitting: the sequence jobs stay exact when keys are split into time buckets.
+"""Long keys: the sequence jobs stay exact when keys are cut into parts by time.
 
-The default threshold makes no key hot on the small tables, so these tests
-lower it until most keys are hot (all of them with a full sample, a random
-half of them with a half sample) and compare with the reference SQL.
+By default no key of the small tables is long, so these tests lower the rows of a
+part until most keys, or just some, are cut, and compare with the reference SQL.
 """
 
 import pytest
 
-from clicklens.operators.sequence import HOT_ROWS_CONF, HOT_SAMPLE_CONF, hot_keys
-from clicklens.plans import sequences
+from clicklens.operators.sequence import PART, PART_ROWS_CONF, time_parts, with_time_sequence
+from clicklens.plans import histories, sequences
 from tests.conftest import same_rows
 
 JOBS = [
@@ -20,66 +19,51 @@ JOBS = [
     (sequences.rolling_channel_nunique, sequences.ROLLING_CHANNEL_NUNIQUE_SQL),
     (sequences.rolling_log_nunique, sequences.ROLLING_LOG_NUNIQUE_SQL),
     (sequences.rolling_os_nunique_day, sequences.ROLLING_OS_NUNIQUE_DAY_SQL),
+    (histories.user_click_journeys, histories.USER_CLICK_JOURNEYS_SQL),
+    (histories.known_install_history, histories.KNOWN_INSTALL_HISTORY_SQL),
 ]
 
 
 @pytest.fixture
-def hot_settings(spark, request):
-    rows, sample = request.param
-    spark.conf.set(HOT_ROWS_CONF, str(rows))
-    spark.conf.set(HOT_SAMPLE_CONF, str(sample))
-    yield
-    spark.conf.unset(HOT_ROWS_CONF)
-    spark.conf.unset(HOT_SAMPLE_CONF)
+def part_rows(spark, request):
+    spark.conf.set(PART_ROWS_CONF, str(request.param))
+    yield request.param
+    spark.conf.unset(PART_ROWS_CONF)
 
 
-@pytest.mark.parametrize("hot_settings", [(3, 1.0), (4, 0.5)], indirect=True, ids=["all-hot", "half-sampled"])
+@pytest.mark.parametrize("part_rows", [2, 40], indirect=True, ids=["most-long", "some-long"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_split_hot_keys_match_reference_sql(spark, data_root, hot_settings, folder, job, sql):
+def test_cut_keys_match_reference_sql(spark, data_root, part_rows, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     ok, msg = same_rows(job(spark, data_dir), sql, data_dir)
     assert ok, msg
 
 
-def test_hot_key_list_is_bounded_and_widths_clamped(spark):
-    # Made-up keys: key 1 holds 300 rows over 300 seconds, key 2 holds 3 rows.
-    rows = [(1, i * 1_000_000) for i in range(300)] + [(2, i * 1_000_000) for i in range(3)]
-    df = spark.createDataFrame(rows, "k long, t long")
-    spark.conf.set(HOT_ROWS_CONF, "30")
-    spark.conf.set(HOT_SAMPLE_CONF, "1.0")
-    try:
-        got = {r.k: r._sq_w for r in hot_keys(df, ["k"], "t", 3_600_000_000).collect()}
-    finally:
-        spark.conf.unset(HOT_ROWS_CONF)
-        spark.conf.unset(HOT_SAMPLE_CONF)
-    # 300 rows over ~300 s at 30 rows per bucket: 30-second buckets; key 2 is not hot.
-    assert got == {1: 29_900_000}
+@pytest.mark.parametrize("part_rows", [30], indirect=True)
+def test_every_long_key_is_cut_evenly(spark, part_rows):
+    # Made-up keys: 1 over 300 seconds, 2 short, 3 long within 20 seconds, 4 within one second.
+    times = {1: range(300), 2: range(3), 3: [i % 20 for i in range(300)], 4: [7] * 50}
+    df = spark.createDataFrame([(k, t * 1_000_000 + i) for k, ts in times.items() for i, t in enumerate(ts)], "k long, t long")
+    parts = time_parts(df, ["k"], "t")
+    counts = {(r.k, r[PART]): r["count"] for r in parts.numbered(df, "t").groupBy("k", PART).count().collect()}
+    assert counts.pop((2, None)) == 3 and counts.pop((4, 1)) == 50
+    assert {k for k, _ in counts} == {1, 3} and len(counts) == 20 and set(counts.values()) == {30}
+    assert {r.k for r in parts.short(df).collect()} == {2}
 
 
-@pytest.mark.parametrize("job,sql", JOBS[:1] + JOBS[5:7], ids=[j.__name__ for j, _ in JOBS[:1] + JOBS[5:7]])
-def test_hot_keys_beyond_the_cap_stay_exact(spark, small_dir, monkeypatch, job, sql):
-    from clicklens.operators import sequence
-
-    monkeypatch.setattr(sequence, "MAX_HOT_KEYS", 2)
-    spark.conf.set(HOT_ROWS_CONF, "3")
-    spark.conf.set(HOT_SAMPLE_CONF, "1.0")
-    try:
-        ok, msg = same_rows(job(spark, small_dir), sql, small_dir)
-    finally:
-        spark.conf.unset(HOT_ROWS_CONF)
-        spark.conf.unset(HOT_SAMPLE_CONF)
-    assert ok, msg
+def test_one_shuffle_serves_all_key_sets(spark, small_dir):
+    for job in (sequences.click_order, sequences.next_click_gap, sequences.rolling_channel_nunique):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("rows,sample", [(2, 1.0), (5, 0.5), (1_000_000, 0.01)], ids=["all-hot", "some-hot", "cold"])
-def test_time_sequence_outputs_match_brute_force(spark, rows, sample):
+@pytest.mark.parametrize("part_rows", [2, 150, 1_000_000], indirect=True, ids=["most-long", "one-long", "short"])
+def test_time_sequence_outputs_match_brute_force(spark, part_rows):
     # Made-up events: key 1 dominates and repeats timestamps, some values are null,
     # and key 3 has a single row.
     import random
 
-    from clicklens.operators.sequence import with_time_sequence
-
     rng = random.Random(11)
     data = []
     for i in range(400):
@@ -89,17 +73,10 @@ def test_time_sequence_outputs_match_brute_force(spark, rows, sample):
         data.append((i, k, t, v))
     data.append((400, 3, 5_000_000, 9))
     df = spark.createDataFrame(data, "id long, k long, t long, v int")
-    spark.conf.set(HOT_ROWS_CONF, str(rows))
-    spark.conf.set(HOT_SAMPLE_CONF, str(sample))
-    try:
-        res = with_time_sequence(
-            df, ["k"], ["t", "id"], "t", max_width_us=600_000_000,
-            rank="rank", size="size", prev={"pv": "v"}, next={"nv": "v"}, cumsum={"cs": "v"},
-        )
-        got = {r.id: (r.rank, r.size, r.pv, r.nv, r.cs) for r in res.collect()}
-    finally:
-        spark.conf.unset(HOT_ROWS_CONF)
-        spark.conf.unset(HOT_SAMPLE_CONF)
+    res = with_time_sequence(
+        df, ["k"], ["t", "id"], "t", rank="rank", size="size", prev={"pv": "v"}, next={"nv": "v"}, cumsum={"cs": "v"}
+    )
+    got = {r.id: (r.rank, r.size, r.pv, r.nv, r.cs) for r in res.collect()}
     assert len(got) == len(data)
     by_key = {}
     for row in sorted(data, key=lambda r: (r[1], r[2], r[0])):

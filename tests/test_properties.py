@@ -23,7 +23,7 @@ def test_order_plus_future_plus_one_is_size(spark, small_dir):
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     df = load_valid_clicks(spark, small_dir)
     a = add_key_sequence(df, ["ip", "app"], order_name="o")
-    b = add_key_sequence(df.repartition(13), ["ip", "app"], order_name="o", bucket_us=60_000_000)
+    b = add_key_sequence(df.repartition(13), ["ip", "app"], order_name="o")
     assert a.select("click_seq", "o").exceptAll(b.select("click_seq", "o")).count() == 0
 
 
