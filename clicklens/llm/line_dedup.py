@@ -195,11 +195,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that occurred before; the text around them stays."""
     # both joins read the texts dealt by id, so that one shuffle of them serves both; the parts grow too, and are never broadcast
     known = docs.where("doc_id IS NOT NULL")
-    parts = repeated_parts(known.select("doc_id", "text")).hint("shuffle_hash")
     names, schema = docs.columns, docs.schema
-    # as a struct, and then by place, the columns clash with no others
-    rows = known.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
-    joined = rows.join(parts, F.col("_id") == F.col("_doc_id"), "left").select("_row.*", "parts").toDF(*[f"c{i}" for i in range(len(names) + 1)])
+    new = "_" * max(map(len, names))  # starts longer names than any column has
+    parts = repeated_parts(known.select("doc_id", "text")).toDF(f"{new}id", f"{new}parts").hint("shuffle_hash")
+    joined = known.join(parts, F.col("doc_id") == F.col(f"{new}id"), "left").select(*names, f"{new}parts")
     place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
