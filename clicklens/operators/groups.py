@@ -77,12 +77,16 @@ def domain_rows(keys: Sequence[str]) -> float:
 
 
 def attach(df: DataFrame, table: DataFrame, keys: Sequence[str], bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
-    """Left-join a per-key table onto every row; null keys get null features."""
+    """Left-join a per-key table onto every row; null keys get null features.
+
+    A table with at most ``bound`` possible keys is broadcast. That holds for validated
+    clicks only; with a ``bound`` of 0, Spark decides by the table's size.
+    """
     right = F.broadcast(table) if domain_rows(keys) <= bound else table
     return df.join(right, list(keys), "left")
 
 
-def add_group_features(df: DataFrame, specs: Sequence[GroupFeature], onto: DataFrame | None = None) -> DataFrame:
+def add_group_features(df: DataFrame, specs: Sequence[GroupFeature], onto: DataFrame | None = None, bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
     """Attach every feature of ``specs``; the row count is unchanged.
 
     The features are attached to ``onto``, by default ``df`` itself; give the
@@ -94,7 +98,7 @@ def add_group_features(df: DataFrame, specs: Sequence[GroupFeature], onto: DataF
     out = df if onto is None else onto
     for keys, group in by_keys.items():
         table = df.groupBy(*keys).agg(*[_agg_expr(s).alias(s.out) for s in group])
-        out = attach(out, table, keys)
+        out = attach(out, table, keys, bound)
     return out
 
 

@@ -139,7 +139,8 @@ SPARE_COUNTS = [
 def hourly_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per (ip, app, day, hour), per app and per channel, on raw clicks once each."""
     df = with_day_hour(load_raw_clicks_once(spark, data_dir))
-    res = add_group_features(df, SPARE_COUNTS)
+    # values of raw clicks have no range, so no table is sure to be small
+    res = add_group_features(df, SPARE_COUNTS, bound=0)
     return res.select("click_seq", *[s.out for s in SPARE_COUNTS])
 
 

@@ -181,3 +181,12 @@ def test_cluster_session_without_checkpoint_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_dir(Session(), "features")
+
+
+def test_new_build_version_rebuilds_the_table(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(builds.BUILD_VERSIONS, "tiny", 1)
+    tiny = lambda value: builds.cached_features(spark, small_dir, "tiny", lambda df: df.select("split", "id", F.lit(value).alias("v")))
+    values = lambda df: {row.v for row in df.select("v").distinct().collect()}
+    assert values(tiny(1)) == values(tiny(2)) == {1}
+    monkeypatch.setitem(builds.BUILD_VERSIONS, "tiny", 2)
+    assert values(tiny(2)) == {2}
