@@ -17,6 +17,7 @@ from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,30 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.llm.tables import read_table
 from clicklens.llm.wordpiece import ROUGH, SPLIT, read_vocabulary, vocabulary_path
 
-#: Encodings of this many distinct words are remembered in a task at a time.
-REMEMBERED_WORDS = 200_000
+#: Beyond this many words, a worker forgets the encodings of those that have not come up lately.
+REMEMBERED_WORDS = 300_000
 
 #: Texts are encoded together up to this many characters.
 BATCH_CHARS = 500_000
 
+#: What stands for a pair without a merge (above all ranks), the edge between two words, and a token merged into its left one.
+NO_MERGE, EDGE, MERGED = 2**40, -1, -2
+
+
+class Encodings(dict):
+    """Token ids of words. When there are too many, those that come up again before the next time stay."""
+
+    older: dict[str, tuple[int, ...]] = {}
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """The distinct ``words`` that have to be encoded; all others can be looked up from now on."""
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        missing = [word for word in set(words) if word not in self]
+        self.update((word, self.older[word]) for word in missing if word in self.older)
+        return [word for word in missing if word not in self.older]
+
 
 class ByteBpe:
     """Encoder and decoder for a table of byte tokens and their ranks."""
@@ -38,17 +57,19 @@ class ByteBpe:
         self.ranks, self.pattern = ranks, pattern
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.words = Encodings()
         #: the same for what follows a space, up to the next space
-        self.spaced: dict[str, tuple[int, ...]] = {}
-        #: (left token, right token) -> the token they merge into
-        self.merges = {
-            (ranks[token[:i]], ranks[token[i:]]): rank
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        }
+        self.spaced = Encodings()
+        #: left token -> right token -> the token they merge into; the last entry is that of an EDGE
+        self.merges: list[dict[int, int]] = [{} for _ in range(max(self.bytes_of) + 2)]
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    self.merges[left][right] = rank
+        #: the same for single bytes
+        self.byte_merges = np.array([[self.merges[left].get(right, NO_MERGE) for right in self.single] for left in self.single])
 
     def __reduce__(self):
         # travels as its table; a Python worker builds it once and keeps it, with the words it knows, for later tasks
@@ -56,58 +77,56 @@ class ByteBpe:
 
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Encode distinct words together: all merges in rank order over all of them."""
-        single, merges = self.single, self.merges
-        tokens: list[int | None] = []
-        for word in words:
-            tokens.extend(map(single.__getitem__, word))
-            tokens.append(None)  # nothing merges across words
-        after = list(range(1, len(tokens) + 1))
-        before = list(range(-1, len(tokens) - 1))
-        index: dict[int, list[int]] = {}
-        for at in range(len(tokens) - 1):
-            merged = merges.get((tokens[at], tokens[at + 1]))
-            if merged is not None:
-                index.setdefault(merged, []).append(at)
-        waiting = sorted(index)
-        dead = -1
+        if not words:
+            return []
+        # nothing merges across the edges between words
+        data = np.frombuffer(b"".join([b" ", *(word + b" " for word in words)]), np.uint8)
+        edges = np.cumsum([0, *(len(word) + 1 for word in words)])
+        first_tokens, first_pairs = self.single[data], np.full(len(data), NO_MERGE)
+        first_pairs[:-1] = self.byte_merges[data[:-1], data[1:]]
+        first_tokens[edges] = EDGE
+        first_pairs[edges] = first_pairs[edges[1:] - 1] = NO_MERGE
+        places = np.argsort(first_pairs, kind="stable")[: np.count_nonzero(first_pairs != NO_MERGE)]
+        waiting, starts = np.unique(first_pairs[places], return_index=True)
+        index = {rank: part.tolist() for rank, part in zip(waiting.tolist(), np.split(places, starts[1:]))}
+        waiting = waiting.tolist()
+        #: the token at each place, what it and the next one merge into, and the places next to it
+        tokens, pairs, merges = first_tokens.tolist(), first_pairs.tolist(), self.merges
+        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         while waiting:
             rank = heappop(waiting)
             places = index.pop(rank, None)
             if places is None:
                 continue
             places.sort()
+            follows = merges[rank]
             for k, at in enumerate(places):
-                right = after[at]
-                if tokens[at] == dead or tokens[at] is None or merges.get((tokens[at], tokens[right])) != rank:
+                if pairs[at] != rank:
                     continue  # an earlier merge took one of the two
-                tokens[at], tokens[right] = rank, dead
+                right, left = after[at], before[at]
                 after[at] = far = after[right]
                 before[far] = at
-                lower = False
-                for left, pair in ((at, (rank, tokens[far])), (before[at], (tokens[before[at]] if before[at] >= 0 else None, rank))):
-                    merged = merges.get(pair)
-                    if merged is not None:
-                        if merged not in index:
-                            index[merged] = []
+                tokens[at], tokens[right], pairs[right] = rank, MERGED, NO_MERGE
+                pairs[at] = one = follows.get(tokens[far], NO_MERGE)
+                pairs[left] = two = merges[tokens[left]].get(rank, NO_MERGE)
+                for place, merged in ((at, one), (left, two)):
+                    if merged != NO_MERGE:
+                        if merged in index:
+                            index[merged].append(place)
+                        else:
+                            index[merged] = [place]
                             heappush(waiting, merged)
-                        index[merged].append(left)
-                        lower |= merged < rank
-                if lower:  # a lower rank goes first, then the rest of this one
+                if one < rank or two < rank:  # a lower rank goes first, then the rest of this one
                     index.setdefault(rank, []).extend(places[k + 1 :])
                     heappush(waiting, rank)
                     break
-        out, at = [], 0
-        for word in words:
-            end = at + len(word)
-            out.append(tuple(t for t in tokens[at:end] if t != dead))
-            at = end + 1
-        return out
+        left_over = [token for token in tokens if token != MERGED]
+        edges = np.flatnonzero(np.array(left_over) == EDGE).tolist()
+        return [tuple(left_over[start + 1 : end]) for start, end in zip(edges, edges[1:])]
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words that are not known yet."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        new = [word for word in set(words) if word not in self.words]
+        new = self.words.unknown(words)
         as_bytes = [word.encode() for word in new]
         whole = [(self.ranks[b],) if b in self.ranks else None for b in as_bytes]
         merged = iter(self.replay([b for b, w in zip(as_bytes, whole) if w is None]))
@@ -115,15 +134,15 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        if len(self.spaced) > REMEMBERED_WORDS:
-            self.spaced = {}
         # where no white space stands next to a space, each space starts a word
         rest = [[] if ROUGH(text) else text.split(" ") for text in texts]
         first = [self.split(pieces[0] if pieces else text) for pieces, text in zip(rest, texts)]
-        new = {piece: self.split(" " + piece) for piece in set(chain.from_iterable(r[1:] for r in rest)) if piece not in self.spaced}
+        new = {piece: self.split(" " + piece) for piece in self.spaced.unknown(chain.from_iterable(r[1:] for r in rest))}
         self.learn(chain(chain.from_iterable(first), chain.from_iterable(new.values())))
         ids = self.words.__getitem__
-        self.spaced.update((piece, tuple(chain.from_iterable(map(ids, words)))) for piece, words in new.items())
+        self.spaced.update(
+            (piece, ids(words[0]) if len(words) == 1 else tuple(chain.from_iterable(map(ids, words)))) for piece, words in new.items()
+        )
         after_space = self.spaced.__getitem__
         return [list(chain.from_iterable(chain(map(ids, f), map(after_space, r[1:])))) for f, r in zip(first, rest)]
 
