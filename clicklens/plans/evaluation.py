@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import metrics as M
+from clicklens.operators.calibration import isotonic_steps
 from clicklens.plans.sql import SCORED_SQL
 from clicklens.sources.clicks import read_score_log
 
@@ -237,3 +238,23 @@ b AS (SELECT run_id, stop_epoch, max(grid_auc) AS best_grid_auc FROM u GROUP BY
 SELECT b.run_id, CAST(b.stop_epoch AS INT) AS stop_epoch, CAST(min(u.epoch) AS INT) AS best_epoch, b.best_grid_auc
 FROM b JOIN u ON u.run_id = b.run_id AND u.grid_auc = b.best_grid_auc
 GROUP BY b.run_id, b.stop_epoch, b.best_grid_auc"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The install rate that each score of the valid clicks stands for, as rising steps per run and epoch."""
+    return isotonic_steps(_scores(spark, data_dir).where("split = 'valid'"))
+
+
+SCORE_CALIBRATION_SQL = f"""WITH {SCORED_SQL.strip()},
+h AS (SELECT run_id, epoch, score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS p
+      FROM scored WHERE split = 'valid' GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w AS i, sum(n) OVER w AS up_to_n, sum(p) OVER w AS up_to_p
+      FROM h WINDOW w AS (PARTITION BY run_id, epoch ORDER BY score)),
+-- the best rising fit at i is the highest, over starts up to i, of the lowest mean of any run from there past i
+m AS (SELECT a.run_id, a.epoch, b.i, min((b.up_to_p - a.up_to_p + a.p) / (b.up_to_n - a.up_to_n + a.n)) OVER
+        (PARTITION BY a.run_id, a.epoch, a.i ORDER BY b.i DESC) AS lowest
+      FROM c a JOIN c b ON a.run_id = b.run_id AND a.epoch = b.epoch AND a.i <= b.i),
+v AS (SELECT run_id, epoch, i, max(lowest) AS probability FROM m GROUP BY ALL)
+SELECT run_id, epoch, row_number() OVER (PARTITION BY run_id, epoch ORDER BY probability) AS step,
+       min(score), max(score), CAST(sum(n) AS BIGINT), CAST(sum(p) AS BIGINT), probability
+FROM c JOIN v USING (run_id, epoch, i) GROUP BY run_id, epoch, probability"""

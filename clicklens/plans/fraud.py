@@ -185,3 +185,124 @@ CHANNEL_INSTALL_RATE_SQL = with_clicks("""
 SELECT channel, hour, clicks, installs, installs / clicks AS install_rate,
        row_number() OVER (PARTITION BY hour ORDER BY installs / clicks, clicks DESC, channel) AS rank_in_hour
 FROM per""")
+
+
+def replay_blacklist(clicks: DataFrame, keys, thresholds, label: str = "is_attributed") -> DataFrame:
+    """Per day and threshold: what a blacklist made from all earlier days would have stopped.
+
+    A key is on the list of a day if at least ``min_clicks`` of its clicks lie before the day
+    and no install of them was known by then.  So it enters once, on the day after it reaches
+    the threshold, and leaves for good on the day after its first install is known.  The size
+    of each day's list is the running sum of these entries and exits.
+
+    Plan: one aggregate to (key, day) and one window over a key's days; the last window runs
+    over one row per day and threshold.
+    """
+    day = utc_date("click_time")
+    known = F.when(F.col(label) == 1, F.greatest(day, utc_date("attributed_time"))).alias("_known")
+    known = F.when(F.col("attributed_time").isNotNull(), known)
+    daily = clicks.groupBy(*keys, day.alias("day")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(F.col(label) == 1).alias("installs"), F.min(known).alias("_known")
+    )
+    per_key = Window.partitionBy(*keys)
+    daily = daily.select(
+        "day", "clicks", "installs",
+        F.min("_known").over(per_key).alias("_known"),
+        (F.sum("clicks").over(per_key.orderBy("day")) - F.col("clicks")).alias("_before"),
+    )
+    # only now, as the windows must see each day once
+    daily = daily.select("*", F.explode(F.array(*[F.lit(t).cast("long") for t in thresholds])).alias("min_clicks"))
+    reached = F.col("_before") >= F.col("min_clicks")
+    blocked = reached & F.coalesce(F.col("_known") >= F.col("day"), F.lit(True))
+    enters = ~reached & (F.col("_before") + F.col("clicks") >= F.col("min_clicks")) & F.coalesce(F.col("_known") > F.col("day"), F.lit(True))
+    zero = F.lit(0).cast("long")
+
+    def change(day, clicks, installs, stopped, change):
+        return F.struct(
+            day.alias("day"), clicks.alias("clicks"), installs.alias("installs"),
+            F.when(stopped, clicks).otherwise(zero).alias("blocked_clicks"),
+            F.when(stopped, installs).otherwise(zero).alias("blocked_installs"),
+            change.cast("long").alias("_change"),
+        )
+
+    here = change(F.col("day"), F.col("clicks"), F.col("installs"), blocked, enters.cast("int"))
+    exit_ = change(F.col("_known"), zero, zero, F.lit(False), F.lit(-1))
+    both = F.when(enters & F.col("_known").isNotNull(), F.array(here, exit_)).otherwise(F.array(here))
+    changes = daily.select("min_clicks", F.inline(both))
+    names = ["clicks", "installs", "blocked_clicks", "blocked_installs", "_change"]
+    days = changes.groupBy("min_clicks", "day").agg(*[F.sum(name).alias(name) for name in names])
+    earlier = Window.partitionBy("min_clicks").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("listed", F.coalesce(F.sum("_change").over(earlier), zero))
+    return days.where("clicks > 0").select("day", "min_clicks", "listed", *names[:-1])
+
+
+BLACKLISTS = {"ip": ["ip"], "device": ["device", "os"]}
+"""Names of the blacklists and the columns of their keys."""
+
+
+def blacklist_backtest(spark: SparkSession, data_dir: str, thresholds=(10, 100, 1000)) -> DataFrame:
+    """Clicks that the ip and device blacklists would have stopped each day, and the installs lost with them."""
+    clicks = load_valid_clicks(spark, data_dir)
+    reports = [replay_blacklist(clicks, keys, thresholds).withColumn("list", F.lit(name)) for name, keys in BLACKLISTS.items()]
+    return reports[0].unionByName(reports[1]).select(
+        "day", "list", "min_clicks", "listed", "clicks", "installs", "blocked_clicks", "blocked_installs"
+    )
+
+
+BLACKLIST_BACKTEST_SQL = with_clicks("""
+, keyed AS (
+  SELECT 'ip' AS list, CAST(ip AS VARCHAR) AS key, * FROM clicks
+  UNION ALL SELECT 'device', device || ':' || os, * FROM clicks
+), days AS (SELECT DISTINCT CAST(t_utc AS DATE) AS day FROM clicks),
+limits AS (SELECT unnest([10, 100, 1000]) AS min_clicks),
+listed AS (
+  SELECT day, list, min_clicks, key
+  FROM days JOIN keyed ON CAST(t_utc AS DATE) < day CROSS JOIN limits
+  GROUP BY day, list, min_clicks, key
+  HAVING count(*) >= min_clicks
+     AND count(*) FILTER (WHERE is_attributed = 1 AND attributed_time AT TIME ZONE 'UTC' < day) = 0
+), sizes AS (SELECT day, list, min_clicks, count(*) AS listed FROM listed GROUP BY ALL),
+traffic AS (
+  SELECT CAST(t_utc AS DATE) AS day, list, key, count(*) AS clicks, count(*) FILTER (WHERE is_attributed = 1) AS installs
+  FROM keyed GROUP BY ALL
+)
+SELECT t.day, t.list, m.min_clicks, coalesce(any_value(s.listed), 0) AS listed, sum(t.clicks), sum(t.installs),
+       coalesce(sum(t.clicks) FILTER (WHERE l.key IS NOT NULL), 0), coalesce(sum(t.installs) FILTER (WHERE l.key IS NOT NULL), 0)
+FROM traffic t CROSS JOIN limits m
+LEFT JOIN listed l ON (l.day, l.list, l.min_clicks, l.key) = (t.day, t.list, m.min_clicks, t.key)
+LEFT JOIN sizes s ON (s.day, s.list, s.min_clicks) = (t.day, t.list, m.min_clicks)
+GROUP BY t.day, t.list, m.min_clicks""")
+
+
+def shared_users(clicks: DataFrame, user=("ip", "device", "os"), channel: str = "channel") -> DataFrame:
+    """Pairs of channels with the users that clicked through both.
+
+    Users with the same set of channels are counted together before any pair is made, so the
+    many users of a few popular sets cost one row per set.  A set holds at most one entry per
+    channel id (65,536), and so does the table of users per channel.
+    """
+    sets = clicks.groupBy(*user).agg(F.sort_array(F.collect_set(channel)).alias("_set"))
+    sets = sets.groupBy("_set").agg(F.count(F.lit(1)).alias("_users"))
+    users = sets.select(F.explode("_set").alias("_channel"), "_users").groupBy("_channel").agg(F.sum("_users").alias("_users"))
+    first = sets.where(F.size("_set") > 1).select("_set", "_users", F.posexplode("_set").alias("_at", "channel_a"))
+    after = F.slice("_set", F.col("_at") + 2, F.size("_set"))
+    pairs = first.select("channel_a", F.explode(after).alias("channel_b"), "_users")
+    pairs = pairs.groupBy("channel_a", "channel_b").agg(F.sum("_users").alias("shared_users"))
+    for side in "ab":
+        pairs = pairs.join(users.toDF(f"channel_{side}", f"users_{side}"), f"channel_{side}")
+    overlap = F.col("shared_users") / F.least("users_a", "users_b")
+    return pairs.select("channel_a", "channel_b", "users_a", "users_b", "shared_users", overlap.alias("overlap"))
+
+
+def channel_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels that bring the same users, a sign of one source that sells its traffic under several names."""
+    return shared_users(load_valid_clicks(spark, data_dir))
+
+
+CHANNEL_USER_OVERLAP_SQL = with_clicks("""
+, reach AS (SELECT DISTINCT ip, device, os, channel FROM clicks),
+users AS (SELECT channel, count(*) AS n FROM reach GROUP BY channel)
+SELECT a.channel, b.channel, any_value(u.n), any_value(v.n), count(*), count(*) / least(any_value(u.n), any_value(v.n))
+FROM reach a JOIN reach b ON a.ip = b.ip AND a.device = b.device AND a.os = b.os AND a.channel < b.channel
+JOIN users u ON u.channel = a.channel JOIN users v ON v.channel = b.channel
+GROUP BY a.channel, b.channel""")

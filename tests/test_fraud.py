@@ -43,6 +43,22 @@ def test_channel_install_rate_matches_sql(spark, data_root, folder, min_clicks):
     assert ok, msg
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("thresholds", [[10, 100, 1000], [1, 3, 30]])
+def test_blacklist_backtest_matches_sql(spark, data_root, folder, thresholds):
+    data_dir = f"{data_root}/{folder}"
+    sql = fraud.BLACKLIST_BACKTEST_SQL.replace("[10, 100, 1000]", str(thresholds))
+    ok, msg = same_rows(fraud.blacklist_backtest(spark, data_dir, thresholds), sql, data_dir)
+    assert ok, msg
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_channel_user_overlap_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    ok, msg = same_rows(fraud.channel_user_overlap(spark, data_dir), fraud.CHANNEL_USER_OVERLAP_SQL, data_dir)
+    assert ok, msg
+
+
 def _click(seq, ip, day, hour, label):
     t = datetime(2026, 5, day, hour, tzinfo=timezone.utc)
     return (seq, ip, 1, 1, 1, 1, t, t if label else None, label)
