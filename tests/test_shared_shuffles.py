@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicklens.operators.groups import GroupFeature, add_features_by_key, add_group_features
 from clicklens.operators.sequence import PART_ROWS_CONF
 from clicklens.plans.features import BEHAVIOUR_GROUPS, HOURLY_NUNIQUES, SIZE_KEYS
-from clicklens.plans.builds import behaviour_features, gap_aggregate_features
+from clicklens.plans.builds import behaviour_features, gap_aggregate_features, gap_size_features
 
 SIZES = [GroupFeature(k, None, "size") for k in SIZE_KEYS]
 
@@ -49,6 +49,6 @@ def test_features_by_key_equal_joined_ones(spark, clicks, specs, part_rows):
         spark.conf.unset(PART_ROWS_CONF)
 
 
-@pytest.mark.parametrize("build", [behaviour_features, gap_aggregate_features])
+@pytest.mark.parametrize("build", [behaviour_features, gap_aggregate_features, gap_size_features])
 def test_builds_shuffle_clicks_once(clicks, build):
     assert shuffles(build(clicks)) == 1
