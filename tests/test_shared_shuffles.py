@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from clicklens.operators.groups import GroupFeature, add_features_by_key, add_group_features
 from clicklens.operators.sequence import PART_ROWS_CONF
-from clicklens.plans.features import BEHAVIOUR_GROUPS, HOURLY_NUNIQUES, SIZE_KEYS
 from clicklens.plans.builds import behaviour_features, gap_aggregate_features, gap_size_features
+from clicklens.plans.features import (
+    BEHAVIOUR_GROUPS,
+    HOURLY_NUNIQUES,
+    SIZE_KEYS,
+    behaviour_group_features,
+)
+from clicklens.schema import CLICK_COLUMNS
 
 SIZES = [GroupFeature(k, None, "size") for k in SIZE_KEYS]
 
@@ -52,3 +58,10 @@ def test_features_by_key_equal_joined_ones(spark, clicks, specs, part_rows):
 @pytest.mark.parametrize("build", [behaviour_features, gap_aggregate_features, gap_size_features])
 def test_builds_shuffle_clicks_once(clicks, build):
     assert shuffles(build(clicks)) == 1
+
+
+@pytest.mark.parametrize("query", [behaviour_group_features])
+def test_click_features_shuffle_clicks_once(spark, clicks, tmp_path, query):
+    rows = clicks.withColumn("attributed_time", F.col("click_time")).select(*CLICK_COLUMNS)
+    rows.write.parquet(f"{tmp_path}/click_log.parquet")
+    assert shuffles(query(spark, str(tmp_path))) == 1
