@@ -11,6 +11,7 @@ from clicklens.plans.features import (
     HOURLY_NUNIQUES,
     SIZE_KEYS,
     behaviour_group_features,
+    group_log_size,
     hourly_nunique_features,
 )
 from clicklens.schema import CLICK_COLUMNS
@@ -61,7 +62,7 @@ def test_builds_shuffle_clicks_once(clicks, build):
     assert shuffles(build(clicks)) == 1
 
 
-@pytest.mark.parametrize("query", [behaviour_group_features, hourly_nunique_features])
+@pytest.mark.parametrize("query", [behaviour_group_features, hourly_nunique_features, group_log_size])
 def test_click_features_shuffle_clicks_once(spark, clicks, tmp_path, query):
     rows = clicks.withColumn("attributed_time", F.col("click_time")).select(*CLICK_COLUMNS)
     rows.write.parquet(f"{tmp_path}/click_log.parquet")
