@@ -1,10 +1,11 @@
-"""Work that is shared between features: one shuffle for all keys of an ip."""
+"""Work that is shared between features: one shuffle for all keys of an ip, and none to cut clicks into batches."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.groups import GroupFeature, add_features_by_key, add_group_features
 from clicklens.operators.sequence import PART_ROWS_CONF
+from clicklens.operators.splits import add_batch_id
 from clicklens.plans.builds import behaviour_features, gap_aggregate_features, gap_size_features
 from clicklens.plans.features import (
     BEHAVIOUR_GROUPS,
@@ -67,3 +68,10 @@ def test_click_features_shuffle_clicks_once(spark, clicks, tmp_path, query):
     rows = clicks.withColumn("attributed_time", F.col("click_time")).select(*CLICK_COLUMNS)
     rows.write.parquet(f"{tmp_path}/click_log.parquet")
     assert shuffles(query(spark, str(tmp_path))) == 1
+
+
+def test_batches_are_cut_without_a_shuffle(clicks):
+    batched = add_batch_id(clicks.where("click_seq % 3 > 0"), 100)
+    assert shuffles(batched) == 0
+    ids = sorted((r.click_seq, r.batch_id) for r in batched.collect())
+    assert [b for _, b in ids] == [k // 100 for k in range(len(ids))]
