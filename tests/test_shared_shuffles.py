@@ -15,6 +15,7 @@ from clicklens.plans.features import (
     group_log_size,
     hourly_nunique_features,
 )
+from clicklens.plans.tokens import add_tokens
 from clicklens.schema import CLICK_COLUMNS
 
 SIZES = [GroupFeature(k, None, "size") for k in SIZE_KEYS]
@@ -70,6 +71,10 @@ def test_click_features_shuffle_clicks_once(spark, clicks, tmp_path, query):
     assert shuffles(query(spark, str(tmp_path))) == 1
 
 
+def test_tokens_shuffle_clicks_once(clicks):
+    assert shuffles(add_tokens(clicks.withColumn("batch_id", F.lit(0)))) == 1
+
+
 def test_batches_are_cut_without_a_shuffle(clicks):
     batched = add_batch_id(clicks.where("click_seq % 3 > 0"), 100)
     assert shuffles(batched) == 0
