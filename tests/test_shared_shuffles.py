@@ -1,8 +1,11 @@
 """Work that is shared between features: one shuffle for all keys of an ip, and none to cut clicks into batches."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.models import fm
 from clicklens.operators.groups import GroupFeature, add_features_by_key, add_group_features
 from clicklens.operators.sequence import PART_ROWS_CONF
 from clicklens.operators.splits import add_batch_id
@@ -80,3 +83,14 @@ def test_batches_are_cut_without_a_shuffle(clicks):
     assert shuffles(batched) == 0
     ids = sorted((r.click_seq, r.batch_id) for r in batched.collect())
     assert [b for _, b in ids] == [k // 100 for k in range(len(ids))]
+
+
+def test_an_update_looks_at_the_features_of_its_rows_only(monkeypatch):
+    cfg = fm.FMConfig(width=5000, factors=2, minibatch=4, passes=1)
+    params = pd.DataFrame({"index": np.arange(5001)} | {c: 0.01 for c in ["z", "n", "v0", "v1", "g0", "g1"]})
+    rows = pd.DataFrame({"row_id": range(8), "indices": [[k, k + 1] for k in range(8)], "label": [0, 1] * 4, "weight": 1.0})
+    seen, weight = [], fm._np_weight
+    monkeypatch.setattr(fm, "_np_weight", lambda z, n, cfg: (seen.append(len(z)), weight(z, n, cfg))[1])
+    out = fm.train_shard(rows, params, cfg)
+    assert seen == [6, 6]
+    assert (out["z"] != 0.01).sum() == 10
