@@ -2,6 +2,10 @@
 
 import time
 
+import numpy as np
+import pandas as pd
+
+from clicklens.models import network as net
 from clicklens.plans import network
 from clicklens.sources.store import SHUFFLE_CLEANUP_KEY, shuffle_files_removed
 
@@ -27,3 +31,13 @@ def test_every_epoch_removes_its_shuffle_files(spark, monkeypatch):
     monkeypatch.setattr(network, "_fit_epochs", lambda spark, *rest: seen.append(spark.conf.get(SHUFFLE_CLEANUP_KEY, None)))
     network.fit_network(spark, None, None, None, 1, "")
     assert seen == ["true"]
+
+
+def test_network_computes_in_single_precision():
+    cfg, layout = net.NetConfig(embed_dim=2, hidden=(3,), embedding_dropout=0.1), net.Layout(("os",), (2,), ("gap",), (0.0,), (1.0,))
+    rows = [("emb", k, [0.1, 0.2]) for k in range(2)] + [("unit", 0, [1.0, 0.0])]
+    rows += [("dense", k, [0.1, 0.2, 0.3, 0.0]) for k in range(3)] + [("dense", net.LAYER_STRIDE, [0.1, 0.2, 0.3, 0.0])]
+    model = net._Net(pd.DataFrame(rows, columns=["kind", "key", "values"]), layout, cfg)
+    x = model.gather([np.array([0, 1, 2])], np.ones((3, 1), dtype=np.float32), slice(0, 3))
+    acts, masks = model.forward(x @ model.W[0], np.random.default_rng(1))
+    assert {a.dtype for a in (x, acts[0], masks[0], *model.W, *model.M)} == {np.dtype(np.float32)}
