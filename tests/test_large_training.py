@@ -34,7 +34,7 @@ def test_every_epoch_removes_its_shuffle_files(spark, monkeypatch):
 
 
 def test_network_computes_in_single_precision():
-    cfg, layout = net.NetConfig(embed_dim=2, hidden=(3,), embedding_dropout=0.1), net.Layout(("os",), (2,), ("gap",), (0.0,), (1.0,))
+    cfg, layout = net.NetConfig(embed_dim=2, hidden=(3,), embedding_dropout=0.1, precision="single"), net.Layout(("os",), (2,), ("gap",), (0.0,), (1.0,))
     rows = [("emb", k, [0.1, 0.2]) for k in range(2)] + [("unit", 0, [1.0, 0.0])]
     rows += [("dense", k, [0.1, 0.2, 0.3, 0.0]) for k in range(3)] + [("dense", net.LAYER_STRIDE, [0.1, 0.2, 0.3, 0.0])]
     model = net._Net(pd.DataFrame(rows, columns=["kind", "key", "values"]), layout, cfg)
