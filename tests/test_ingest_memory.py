@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from clicklens.operators.sequence import PART_ROWS_CONF
+from clicklens.operators.windows import add_log_gaps
 from clicklens.schema import CLICK_LOG_SCHEMA
 from clicklens.sources.clicks import once_per_click
 
@@ -13,3 +15,15 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("Exchange")
     assert sorted(r.click_seq for r in once.collect()) == list(range(900))
+
+
+def test_features_of_long_keys_read_the_clicks_once(spark):
+    clicks = spark.range(600).select(F.col("id").alias("click_seq"), (F.col("id") % 2).alias("ip"), (F.col("id") % 3).alias("app"), F.timestamp_seconds("id").alias("click_time"))
+    spark.conf.set(PART_ROWS_CONF, "100")
+    try:
+        found = add_log_gaps(clicks, {"a": ["ip"], "b": ["ip", "app"]})
+        # once for the short keys; the rows of the long ones are stored
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+        assert found.count() == 600
+    finally:
+        spark.conf.unset(PART_ROWS_CONF)
