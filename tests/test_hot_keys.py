@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.sequence import HOUR_US, PART, PART_ROWS_CONF, time_parts, with_time_sequence
-from clicklens.operators.windows import add_rolling_nuniques
+from clicklens.operators.windows import add_rolling_nuniques, rolling_nunique_spans
 from clicklens.plans import histories, sequences
 from tests.conftest import same_rows
 
@@ -122,3 +122,9 @@ def test_rolling_channels_leave_out_later_clicks_of_the_same_time(spark):
     clicks = spark.createDataFrame(rows, "click_seq long, ip long, channel int").withColumn("click_time", F.timestamp_seconds(F.lit(1000)))
     found = add_rolling_nuniques(clicks, {"n": ["ip"]}, "channel", HOUR_US, later_ties=False)
     assert {r.click_seq: r.n for r in found.collect()} == {0: 1, 1: 2, 2: 3, 3: 4}
+
+
+def test_rolling_spans_of_long_keys_never_join_the_clicks_with_their_counts(spark):
+    plan = long_key_plan(spark, lambda df: rolling_nunique_spans(df, ["ip"], "channel", {"hour": HOUR_US, "day": 24 * HOUR_US}))
+    # one to leave the long keys out of the short ones, one to find the parts in reach
+    assert plan.count("Join") == 2
