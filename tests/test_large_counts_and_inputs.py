@@ -9,6 +9,7 @@ from clicklens.operators.metrics import _auc_from_histogram
 from clicklens.schema import CLICK_LOG_SCHEMA
 from clicklens.sources import store
 from clicklens.streaming.ingest import run_stream_ingest
+from clicklens.streaming import tokens as stream_tokens
 from clicklens.streaming.tokens import run_stream_tokens
 
 
@@ -49,3 +50,15 @@ def test_token_stream_rebuilds_batches_that_late_clicks_change(spark, tmp_path):
         result = run_stream_tokens(spark, source, out, n=2).result()
     found = sorted((r.batch_id, r.click_seq) for r in result.collect())
     assert found == [(0, 1), (0, 2), (1, 3), (1, 4)]
+
+
+def test_token_stream_ranks_clicks_once_for_all_batches(spark, tmp_path, monkeypatch):
+    start, source, out = datetime(2026, 5, 11), str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(i, i, 2, 3, 4, 5, start + timedelta(seconds=i), None, 0) for i in range(6)]
+    spark.createDataFrame(rows, CLICK_LOG_SCHEMA).write.parquet(source)
+    read = []
+    build = stream_tokens.add_tokens
+    monkeypatch.setattr(stream_tokens, "add_tokens", lambda df: read.append(df.inputFiles()) or build(df))
+    assert run_stream_tokens(spark, source, out, n=2).result().count() == 6
+    assert len(read) == 3
+    assert all(f"/batch_id={b}/" in file for b, files in enumerate(read) for file in files)
