@@ -5,8 +5,8 @@ differently. Each file's first line names its columns, and every field is found
 A line that does not read as the log's types, or breaks a rule for valid clicks, is set aside
 with its text and the reason, and never stops the job.
 
-The lines are parsed once, into a table below the run's folder that keeps good and bad ones
-apart; the clean table is made from the good ones. A finished run is reused for the same files.
+The lines are parsed once, into a table below the run's folder that marks the good ones, in
+the order they come, so that no task has to sort them; the clean table is made from the good ones. A finished run is reused for the same files.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _land(spark: SparkSession, path: str, schema: T.StructType, rule: Column, ta
     column_orders(lines).write.parquet(f"{target}/orders")
     rows = parse_lines(lines, spark.read.parquet(f"{target}/orders"), schema, rule)
     valid = F.col("reason").isNull()
-    rows.select(F.when(~valid, F.col("text")).alias("text"), "file", *schema.names, "reason", valid.alias("valid")).write.partitionBy("valid").parquet(f"{target}/lines")
+    rows.select(F.when(~valid, F.col("text")).alias("text"), "file", *schema.names, "reason", valid.alias("valid")).write.parquet(f"{target}/lines")
     stored = spark.read.schema(T.StructType([*schema, T.StructField("valid", T.BooleanType())])).parquet(f"{target}/lines")
     return stored.where("valid").drop("valid")
 

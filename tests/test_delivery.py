@@ -2,7 +2,9 @@
 
 from datetime import datetime, timezone
 
+from clicklens.schema import CLICK_LOG_SCHEMA, SCORING_LOG_SCHEMA
 from clicklens.sources.delivery import delivered_clicks, delivery_quarantine, ingest_delivery
+from clicklens.sources.store import list_children
 
 
 def utc(hour, micros=0):
@@ -60,3 +62,15 @@ some text
         ("2026-05-12 05:00:00,100,,1,3,10,3", "os is null"),
     }
     assert ingest_delivery(spark, f"{tmp_path}/clicks", f"{tmp_path}/scoring") == run
+
+
+def test_landed_lines_are_stored_without_sorting_them_by_validity(spark, tmp_path):
+    # lines made up for the test, one of them broken on purpose
+    for log, schema in (("clicks", CLICK_LOG_SCHEMA), ("scoring", SCORING_LOG_SCHEMA)):
+        (tmp_path / log).mkdir()
+        values = {"click_time": "2026-05-11 10:00:00", "attributed_time": "", "is_attributed": "0"}
+        good = ",".join(values.get(name, "1") for name in schema.names)
+        (tmp_path / log / "a.csv").write_text("\n".join([",".join(schema.names), good, "x"]) + "\n")
+    run = ingest_delivery(spark, str(tmp_path / "clicks"), str(tmp_path / "scoring"))
+    assert delivered_clicks(spark, run).count() == 2 and delivery_quarantine(spark, run).count() == 2
+    assert not [name for name in list_children(spark, f"{run}/click_log/lines") if "=" in name]
