@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens.functions.time import utc_date, utc_hour_start, utc_text
+from clicklens.sources.clicks import spread
 
 
 def value_counts(df: DataFrame, column: str, count_name: str = "clicks", share_name: str = "share") -> DataFrame:
@@ -62,12 +63,16 @@ def clicks_per_day(stacked: DataFrame, ts: str = "click_time") -> DataFrame:
 
 
 def hourly_volume(df: DataFrame, ts: str = "click_time", label: str = "is_attributed", ip: str = "ip") -> DataFrame:
-    """Clicks, installs and distinct ips per whole UTC hour."""
-    return df.groupBy(utc_hour_start(ts).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.count_if(F.col(label) == 1).cast("long").alias("installs"),
-        F.count_distinct(ip).alias("ips"),
+    """Clicks, installs and distinct ips per whole UTC hour.
+
+    Most ips come once in an hour, so clicks are shuffled before they are grouped: a task
+    that grouped a whole file first would hold nearly all of its clicks in memory.
+    """
+    rows = df.select(utc_hour_start(ts).alias("hour_start"), F.col(ip).alias("ip"), (F.col(label) == 1).alias("installed"))
+    per_ip = spread(rows, df.count(), "hour_start", "ip").groupBy("hour_start", "ip").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if("installed").alias("installs")
     )
+    return per_ip.groupBy("hour_start").agg(F.sum("clicks").alias("clicks"), F.sum("installs").alias("installs"), F.count("ip").alias("ips"))
 
 
 def time_ordered_head(df: DataFrame, n: int = 10, order: Sequence[str] = ("click_time", "click_seq")) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clicklens.operators.profiling import hourly_volume
 from clicklens.operators.sequence import PART_ROWS_CONF
 from clicklens.operators.windows import add_log_gaps
 from clicklens.schema import CLICK_LOG_SCHEMA
@@ -27,3 +28,16 @@ def test_features_of_long_keys_read_the_clicks_once(spark):
         assert found.count() == 600
     finally:
         spark.conf.unset(PART_ROWS_CONF)
+
+
+def grouped_before_the_shuffle(found) -> bool:
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" in plan[plan.rindex("Exchange"):]
+
+
+def test_hourly_volume_groups_clicks_after_the_shuffle_only(spark):
+    ids = spark.range(1000)
+    clicks = ids.select(F.timestamp_seconds(F.col("id") * 8).alias("click_time"), (F.col("id") % 10).alias("ip"), (F.col("id") % 2).alias("is_attributed"))
+    found = hourly_volume(clicks)
+    assert not grouped_before_the_shuffle(found)
+    assert sorted((r.clicks, r.installs, r.ips) for r in found.collect()) == [(100, 50, 10), (450, 225, 10), (450, 225, 10)]
