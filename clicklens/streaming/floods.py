@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.plans.sql import with_clicks
-from clicklens.sources.clicks import click_row_problem, table_path
+from clicklens.sources.clicks import click_row_problem, spread, table_path
 from clicklens.sources.store import committed_attempt, list_children, new_attempt_name, work_dir
 from clicklens.streaming.ingest import read_click_stream, source_key
 
@@ -37,14 +37,15 @@ def click_hour() -> Column:
     return F.floor(F.unix_micros("click_time") / HOUR_US).cast("long")
 
 
-def flooding_moments(clicks: DataFrame, hours: list[int], min_clicks: int) -> DataFrame:
+def flooding_moments(clicks: DataFrame, rows: int, hours: list[int], min_clicks: int) -> DataFrame:
     """(ip, alert_time, clicks): each ip's first moment in one of ``hours`` with enough clicks in the hour up to it.
 
-    ``clicks`` has (click_seq, ip, click_time), copies included, and must hold the hour
-    before each of ``hours`` too. Clicks are added up per moment first, and an hour sees
+    ``clicks`` has (click_seq, ip, click_time) in about ``rows`` rows, copies included, and must
+    hold the hour before each of ``hours`` too. They are shuffled before they are grouped, as few repeat. Clicks are added up per moment first, and an hour sees
     those of the hour before, so no window holds more than the moments of two hours.
     """
-    moments = clicks.dropDuplicates(["click_seq"]).groupBy("ip", click_hour().alias("hour"), "click_time").agg(F.count("*").alias("n"))
+    placed = spread(clicks.select("click_seq", "ip", "click_time", click_hour().alias("hour")), rows, "ip", "hour")
+    moments = placed.dropDuplicates(["ip", "hour", "click_seq"]).groupBy("ip", "hour", "click_time").agg(F.count("*").alias("n"))
     seen = moments.withColumn("seen_in", F.explode(F.array("hour", F.col("hour") + 1)))
     past_hour = Window.partitionBy("ip", "seen_in").orderBy(F.unix_micros("click_time")).rangeBetween(1 - HOUR_US, 0)
     counted = seen.select("ip", "hour", "seen_in", F.col("click_time").alias("alert_time"), F.sum("n").over(past_hour).alias("clicks"))
@@ -100,10 +101,11 @@ class FloodWatch:
             return
         # a click counts in its own hour and in the next one
         hours = sorted({h + k for h in touched for k in (0, 1)})
-        ips = new.select("ip").distinct()
-        near = self._clicks_of({h + k for h in hours for k in (-1, 0)}).join(ips, "ip", "left_semi")
-        self._write_once("floods", epoch_id, flooding_moments(near, hours, self.min_clicks))
-        self._write_once("installs", epoch_id, new.groupBy("ip").agg(F.min("known").alias("known")).where("known IS NOT NULL"))
+        ips = spread(new.select("ip"), new.count(), "ip").distinct()
+        stored = self._clicks_of({h + k for h in hours for k in (-1, 0)})
+        near = stored.join(ips, "ip", "left_semi")
+        self._write_once("floods", epoch_id, flooding_moments(near, stored.count(), hours, self.min_clicks))
+        self._write_once("installs", epoch_id, new.where("known IS NOT NULL").groupBy("ip").agg(F.min("known").alias("known")))
         # alerts that stand already are not written again
         now = self.flooding_ips().join(ips, "ip", "left_semi")
         before = self.latest_alerts().select("ip", F.struct("alert_time", "clicks").alias("before"))

@@ -7,6 +7,7 @@ from clicklens.operators.sequence import PART_ROWS_CONF
 from clicklens.operators.windows import add_log_gaps
 from clicklens.schema import CLICK_LOG_SCHEMA
 from clicklens.sources.clicks import once_per_click
+from clicklens.streaming.floods import flooding_moments
 
 
 def test_copies_are_looked_for_after_the_shuffle_only(spark):
@@ -41,3 +42,11 @@ def test_hourly_volume_groups_clicks_after_the_shuffle_only(spark):
     found = hourly_volume(clicks)
     assert not grouped_before_the_shuffle(found)
     assert sorted((r.clicks, r.installs, r.ips) for r in found.collect()) == [(100, 50, 10), (450, 225, 10), (450, 225, 10)]
+
+
+def test_flood_watch_groups_clicks_after_the_shuffle_only(spark):
+    ids = spark.range(1000)
+    clicks = ids.select((F.col("id") % 500).alias("click_seq"), (F.col("id") % 5).alias("ip"), F.timestamp_seconds(F.col("id") % 500).alias("click_time"))
+    found = flooding_moments(clicks, 1000, [0], 100)
+    assert not grouped_before_the_shuffle(found)
+    assert sorted((r.ip, r.clicks) for r in found.collect()) == [(ip, 100) for ip in range(5)]
